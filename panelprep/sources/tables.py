@@ -103,3 +103,94 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     """
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
+
+
+# --- keyed tables ----------------------------------------------------------
+
+BUCKET = "_bucket"
+
+
+def try_read(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at `path`, or None when nothing has been written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
+
+
+def bucket_of(keys: list[str], n_buckets: int):
+    """Hash bucket of a key, the partition column of keyed tables."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(n_buckets)).cast("int")
+
+
+def upsert(
+    spark: SparkSession,
+    path: str,
+    rows: DataFrame,
+    keys: list[str],
+    order: list,
+    bucket_keys: list[str] | None = None,
+    n_buckets: int = 64,
+) -> list[int]:
+    """Merge `rows` into the keyed table at `path`; per key the first row under `order` wins.
+
+    The table is partitioned by a hash bucket of `bucket_keys` (default: the
+    key).  Only buckets that receive rows are read and rewritten, with dynamic
+    partition overwrite, so a merge costs the size of the touched buckets, not
+    of the table.  The merged buckets are checkpointed to the shared checkpoint
+    folder before they replace the stored ones, which cuts the lineage to the
+    files being replaced.  Because the winner is chosen by `order` alone,
+    applying the same rows again, or in another order, gives the same table:
+    a replayed micro-batch cannot double-count.  Returns the touched buckets.
+    """
+    from panelprep.operators.current import latest_per_key
+
+    bucket_keys = bucket_keys or keys
+    incoming = rows.withColumn(BUCKET, bucket_of(bucket_keys, n_buckets)).persist()
+    try:
+        # At most n_buckets small integers reach the driver; they drive partition pruning.
+        touched = sorted(r[0] for r in incoming.select(BUCKET).distinct().collect())
+        if not touched:
+            return []
+        merged = incoming
+        stored = try_read(spark, path)
+        if stored is not None:
+            stored = stored.where(F.col(BUCKET).isin(touched))
+            merged = stored.unionByName(incoming.select(*stored.columns))
+        merged = latest_per_key(merged, keys, order)
+        ensure_checkpoint_dir(spark)
+        merged = merged.checkpoint(eager=True)
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BUCKET).parquet(path))
+        return touched
+    finally:
+        incoming.unpersist()
+
+
+def replace_buckets(spark: SparkSession, path: str, rows: DataFrame, buckets: list[int]) -> None:
+    """Replace the given buckets of a bucketed table with `rows` (which carry BUCKET)."""
+    if not buckets:
+        return
+    ensure_checkpoint_dir(spark)
+    rows = rows.checkpoint(eager=True)
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET).parquet(path))
+
+
+def read_keyed(spark: SparkSession, path: str, schema_like: DataFrame | None = None) -> DataFrame:
+    """A keyed table without its bucket column; empty (shaped like `schema_like`) if never written."""
+    stored = try_read(spark, path)
+    if stored is None:
+        if schema_like is None:
+            raise FileNotFoundError(path)
+        return schema_like.limit(0)
+    return stored.drop(BUCKET)
+
+
+def source_tag(path: str) -> str:
+    """Short stable tag of a source path, so outputs of different sources never mix."""
+    import hashlib
+
+    return hashlib.sha1(path.encode()).hexdigest()[:12]

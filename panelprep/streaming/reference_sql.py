@@ -1,0 +1,16 @@
+"""Batch DuckDB SQL stating what the streaming jobs must end with once their input is read."""
+
+# Daily totals over reports arriving within 30 days of their day, latest per location and day.
+STREAM_DAILY_TOTALS_LATE_CUTOFF_SQL = """WITH accepted AS (
+  SELECT * FROM case_reports WHERE reported_at <= CAST(date AS TIMESTAMP) + INTERVAL 30 DAY
+), cur AS (
+  SELECT * FROM accepted
+  QUALIFY row_number() OVER (PARTITION BY rtrim(location), date ORDER BY reported_at DESC, report_id DESC) = 1
+)
+SELECT date, CAST(sum(new_cases) AS BIGINT) AS total_new_cases, CAST(sum(new_deaths) AS BIGINT) AS total_new_deaths
+FROM cur WHERE continent IS NOT NULL GROUP BY date"""
+
+# Monthly sales count and value by calendar month of the sale date.
+MONTHLY_SALES_VOLUME_SQL = """SELECT CAST(date_trunc('month', sale_date) AS DATE) AS month_start, count(*) AS sales,
+       CAST(sum(sale_price) AS BIGINT) AS total_price
+FROM property_sales GROUP BY 1"""
