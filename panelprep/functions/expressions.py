@@ -106,5 +106,5 @@ def to_day(c: str | Column, formats: tuple[str, ...] = ()) -> Column:
     c = as_col(c)
     if not formats:
         return F.to_date(c)
-    tries = [F.try_to_date(c.cast("string"))] + [F.try_to_date(c.cast("string"), F.lit(f)) for f in formats]
+    tries = [F.try_to_date(c.cast("string"))] + [F.try_to_date(c.cast("string"), f) for f in formats]
     return F.coalesce(*tries)

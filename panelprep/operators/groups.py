@@ -121,7 +121,9 @@ def previous_within_groups(
     return j.drop("_first", "_prev_last", "_bucket")
 
 
-def exact_median(df: DataFrame, keys: Sequence[str], value: str, out: str) -> DataFrame:
+def exact_median(
+    df: DataFrame, keys: Sequence[str], value: str, out: str, chunk: int = DEFAULT_CHUNK,
+) -> DataFrame:
     """Exact median of `value` per group: the middle value, or the mean of the two middle ones.
 
     NULL values are skipped.  Values are ranked with ``row_numbers_within_groups``,
@@ -130,7 +132,7 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, out: str) -> Da
     """
     keys = list(keys)
     vals = df.select(*keys, value).where(F.col(value).isNotNull())
-    ranked = row_numbers_within_groups(vals, keys, [value], F.col(value), "_rank", group_size="_size")
+    ranked = row_numbers_within_groups(vals, keys, [value], F.col(value), "_rank", chunk=chunk, group_size="_size")
     lo = F.floor((F.col("_size") + 1) / 2)
     hi = F.ceil((F.col("_size") + 1) / 2)
     middle = ranked.where((F.col("_rank") == lo) | (F.col("_rank") == hi))

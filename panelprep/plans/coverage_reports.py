@@ -145,7 +145,7 @@ def coverage_milestones(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 COVERAGE_MILESTONES_SQL = f"""{RUNNING_TOTALS_SQL},
 cov AS (SELECT *, running_total / NULLIF(population, 0) * 100 AS coverage_pct FROM running)
-SELECT location, arg_max(continent, date) AS continent, arg_max(population, date) AS population,
+SELECT location, arg_max_null(continent, date) AS continent, arg_max_null(population, date) AS population,
        min(date) FILTER (WHERE coverage_pct >= 50) AS first_50_date,
        min(date) FILTER (WHERE coverage_pct >= 100) AS first_100_date
 FROM cov GROUP BY location"""

@@ -57,7 +57,7 @@ WEEKLY_CASE_SUMMARY_SQL = f"""WITH {CURRENT_CASES_SQL},
 weekly AS (
   SELECT location, CAST(date_trunc('week', date) AS DATE) AS week_start,
          CAST(sum(new_cases) AS BIGINT) AS new_cases, CAST(sum(new_deaths) AS BIGINT) AS new_deaths,
-         arg_max(total_cases, date) AS last_total_cases, CAST(count(*) AS INTEGER) AS days_reported
+         arg_max_null(total_cases, date) AS last_total_cases, CAST(count(*) AS INTEGER) AS days_reported
   FROM current_cases GROUP BY location, week_start
 )
 SELECT * FROM weekly"""

@@ -66,7 +66,10 @@ FROM current_cases ORDER BY location, date"""
 
 def infection_rate(spark: SparkSession, tables_dir: str, location: str = "Karania") -> DataFrame:
     """Cases as a percentage of population over time for one location."""
-    df = current_cases(spark, tables_dir).where(F.col("location") == F.lit(location.rstrip(" ")))
+    name = location.rstrip(" ")
+    # startswith reaches the Parquet scan as a pushed filter; the exact match follows the trim.
+    raw = read_case_reports(spark, tables_dir).where(F.col("location").startswith(name))
+    df = current_reports(raw).where(F.col("location") == F.lit(name))
     df = df.select("location", "date", "population", "total_cases")
     return with_rate(df, "total_cases", "population", "infection_pct").orderBy("date")
 

@@ -29,6 +29,7 @@ from panelprep.sources.feeds import (
     CASE_REPORTS,
     CASE_REPORTS_SCHEMA,
     PROPERTY_SALES,
+    PROPERTY_SALES_SCHEMA,
     VACCINATION_REPORTS,
     VACCINATION_REPORTS_SCHEMA,
     read_table_stream,
@@ -46,6 +47,14 @@ def latest_report():
     return [F.col("reported_at").desc(), F.col("report_id").desc()]
 
 
+COVERAGE_SCHEMA = ("continent string, location string, date date, population bigint, new_vaccinations bigint, "
+                   "running_total double, coverage_pct double")
+
+
+def _empty(spark: SparkSession, schema) -> DataFrame:
+    return spark.createDataFrame([], schema)
+
+
 def run_until_caught_up(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Process everything available now in micro-batches, then stop; resumable from `checkpoint`."""
     query = (stream.writeStream.foreachBatch(on_batch)
@@ -103,7 +112,7 @@ def stream_current_panel(
     stream = read_table_stream(spark, source, feed, max_files_per_trigger)
     run_until_caught_up(stream, panel_batch_handler(feed, paths, n_buckets), paths.checkpoint)
     schema = CASE_REPORTS_SCHEMA if feed == CASE_REPORTS else VACCINATION_REPORTS_SCHEMA
-    return tables.read_keyed(spark, paths.target).select(*schema.names)
+    return tables.read_keyed(spark, paths.target, _empty(spark, schema)).select(*schema.names)
 
 
 def stream_case_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,7 +160,8 @@ def stream_daily_totals_late_cutoff(spark: SparkSession, tables_dir: str, cutoff
     paths = StreamPaths(spark, f"daily_totals_cutoff{cutoff_days}", src)
     stream = read_table_stream(spark, src, CASE_REPORTS)
     run_until_caught_up(stream, daily_totals_handler(paths, cutoff_days), paths.checkpoint)
-    return tables.read_keyed(spark, paths.target).select("date", "total_new_cases", "total_new_deaths")
+    empty = _empty(spark, "date date, total_new_cases bigint, total_new_deaths bigint")
+    return tables.read_keyed(spark, paths.target, empty).select("date", "total_new_cases", "total_new_deaths")
 
 
 # --- monthly sales volume (stateful aggregation) ------------------------------
@@ -177,7 +187,8 @@ def monthly_sales_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"stream failed: {query.exception()}")
-    return tables.read_keyed(spark, paths.target).select("month_start", "sales", "total_price")
+    empty = _empty(spark, "month_start date, sales bigint, total_price bigint")
+    return tables.read_keyed(spark, paths.target, empty).select("month_start", "sales", "total_price")
 
 
 # --- incremental record cleaning --------------------------------------------
@@ -204,7 +215,7 @@ def sales_cleaning_handler(paths: StreamPaths, spec: CleaningSpec = CleaningSpec
                                           n_buckets=n_buckets)
             tables.upsert(spark, missing_path, rows.where(F.col(addr).isNull()), [row_id],
                           [F.col(row_id).asc()], bucket_keys=[key], n_buckets=n_buckets)
-            donors = tables.read_keyed(spark, donors_path)
+            donors = tables.read_keyed(spark, donors_path, schema_like=cand)
             stored_missing = tables.try_read(spark, missing_path)
             redo = rows
             if stored_missing is not None and donor_buckets:
@@ -231,7 +242,10 @@ def stream_clean_sales(
 ) -> DataFrame:
     stream = read_table_stream(spark, source, PROPERTY_SALES, max_files_per_trigger)
     run_until_caught_up(stream, sales_cleaning_handler(paths), paths.checkpoint)
-    return tables.read_keyed(spark, paths.target).drop("_batch")
+    stored = tables.try_read(spark, paths.target)
+    if stored is None:
+        return clean_records(spark.createDataFrame([], PROPERTY_SALES_SCHEMA))
+    return stored.drop(tables.BUCKET, "_batch")
 
 
 # --- incremental running coverage -----------------------------------------
@@ -306,7 +320,7 @@ def refresh_coverage(
         read_table_stream(spark, cases_source, CASE_REPORTS, max_files_per_trigger),
         read_table_stream(spark, vaccinations_source, VACCINATION_REPORTS, max_files_per_trigger))
     run_until_caught_up(stream, coverage_refresh_handler(paths), paths.checkpoint)
-    return tables.read_keyed(spark, paths.target).select(
+    return tables.read_keyed(spark, paths.target, _empty(spark, COVERAGE_SCHEMA)).select(
         "continent", "location", "date", "population", "new_vaccinations", "running_total", "coverage_pct")
 
 
