@@ -88,7 +88,7 @@ def merge_sales_batch(spark: SparkSession, batch: DataFrame, table: str, loaded_
 def sales_table_path(spark: SparkSession, tables_dir: str) -> str:
     """The durable sales table fed from one register, named after that register's location."""
     src = table_path(tables_dir, PROPERTY_SALES)
-    return tables.output_path(spark, "tables", f"sales_{tables.source_tag(src)}")
+    return tables.output_path(spark, "tables", f"sales_v1_{tables.source_tag(src)}")
 
 
 def read_sales_table(spark: SparkSession, table: str) -> DataFrame:

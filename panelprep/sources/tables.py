@@ -3,9 +3,10 @@
 Where outputs go.  Jobs that write take an explicit folder when the caller gives
 one; otherwise they write under the session's shared storage root, which is the
 folder named by ``spark.checkpoint.dir`` (the cluster's shared checkpoint
-folder).  Only when that setting is absent, as in a local session, the root falls
-back to Spark's warehouse folder.  Nothing is written to a machine-local
-temporary folder.
+folder), unless ``spark.panelprep.storage.dir`` names another shared folder.
+Only when neither is set, as in a bare local session, the root falls back to
+Spark's warehouse folder.  Nothing is written to a machine-local temporary
+folder.
 
 Every write replaces its target as a whole (``overwrite``) or replaces whole
 partitions of it, so re-running a job, or re-running a task after an executor
@@ -18,11 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _ROOT_KEY = "spark.checkpoint.dir"
+# Optional session setting that sends this library's outputs to another shared folder.
+OVERRIDE_KEY = "spark.panelprep.storage.dir"
 
 
 def storage_root(spark: SparkSession) -> str:
     """Shared folder for tables, staging data and stream checkpoints."""
-    root = spark.conf.get(_ROOT_KEY, None)
+    root = spark.conf.get(OVERRIDE_KEY, None) or spark.conf.get(_ROOT_KEY, None)
     if not root:
         try:
             root = spark.sparkContext.getCheckpointDir()

@@ -47,6 +47,9 @@ def latest_report():
     return [F.col("reported_at").desc(), F.col("report_id").desc()]
 
 
+# Layout version of stream state; a change of layout starts new state instead of resuming old.
+STATE_VERSION = 1
+
 COVERAGE_SCHEMA = ("continent string, location string, date date, population bigint, new_vaccinations bigint, "
                    "running_total double, coverage_pct double")
 
@@ -69,7 +72,8 @@ class StreamPaths:
     """Target, checkpoint and side tables of one streaming job over one source."""
 
     def __init__(self, spark: SparkSession, job: str, source: str, root: str | None = None):
-        base = root or tables.output_path(spark, "streams", f"{job}_{tables.source_tag(source)}")
+        base = root or tables.output_path(
+            spark, "streams", f"{job}_v{STATE_VERSION}_{tables.source_tag(source)}")
         self.base = base
         self.target = f"{base}/table"
         self.checkpoint = f"{base}/checkpoint"
