@@ -56,10 +56,9 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_r
          .select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b")).distinct())
     e = e.checkpoint(eager=True)
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint(eager=True)
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
-        e = nxt
-        if changed == 0:
+        e = _small_star(_large_star(e)).checkpoint(eager=True)
+        # Done when every component is a star: no edge points at a node that itself points further.
+        if e.join(e.select(F.col("a").alias("b")).distinct(), "b", "left_semi").limit(1).count() == 0:
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

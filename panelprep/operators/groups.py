@@ -46,16 +46,19 @@ def seconds_of(ts: str | Column) -> Column:
 
 def bucket_groups(
     df: DataFrame, keys: Sequence[str], order_value: Column, chunk: int = DEFAULT_CHUNK,
-    keep_size: str | None = None,
+    keep_size: str | None = None, min_group_size: int = 1,
 ) -> DataFrame:
     """Add `_bucket`: a range of `order_value` within the group holding about `chunk` rows.
 
     The bucket is a non-decreasing function of the ordering value, so rows with
-    equal values share a bucket and bucket order follows row order.
+    equal values share a bucket and bucket order follows row order.  Groups
+    with fewer than `min_group_size` rows are dropped.
     """
     d = df.withColumn("_ov", order_value.cast("double"))
     stats = d.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_ov").alias("_lo"), F.max("_ov").alias("_hi"))
+    if min_group_size > 1:
+        stats = stats.where(F.col("_n") >= min_group_size)
     j = null_safe_join(d, stats, keys)
     width = F.greatest(F.lit(1.0), F.ceil((F.col("_hi") - F.col("_lo") + 1) * F.lit(chunk) / F.col("_n")))
     bucket = F.when(F.col("_n") <= chunk, F.lit(0)).otherwise(F.floor((F.col("_ov") - F.col("_lo")) / width))
@@ -73,15 +76,17 @@ def row_numbers_within_groups(
     out: str = "row_num",
     chunk: int = DEFAULT_CHUNK,
     group_size: str | None = None,
+    min_group_size: int = 1,
 ) -> DataFrame:
     """Number rows 1, 2, ... within each group (NULL keys grouping together) by `order`.
 
     `order_value` is a numeric expression that never decreases along `order`
     (typically its first column); it decides the buckets.  With `group_size`
-    the group's row count is kept in that column.
+    the group's row count is kept in that column.  Rows of groups smaller than
+    `min_group_size` are left out, which spares the window work for them.
     """
     keys = list(keys)
-    b = bucket_groups(df, keys, order_value, chunk, keep_size=group_size)
+    b = bucket_groups(df, keys, order_value, chunk, keep_size=group_size, min_group_size=min_group_size)
     w = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     local = b.withColumn("_local", F.row_number().over(w))
     counts = b.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_c"))

@@ -128,6 +128,11 @@ def bucket_of(keys: list[str], n_buckets: int):
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(n_buckets)).cast("int")
 
 
+def month_bucket(col: str):
+    """Partition value of a day column: yyyymm.  Feeds mostly report recent days, so a batch touches few months."""
+    return (F.year(col) * 100 + F.month(col)).cast("int")
+
+
 def upsert(
     spark: SparkSession,
     path: str,
@@ -136,24 +141,27 @@ def upsert(
     order: list,
     bucket_keys: list[str] | None = None,
     n_buckets: int = 64,
+    bucket=None,
 ) -> list[int]:
     """Merge `rows` into the keyed table at `path`; per key the first row under `order` wins.
 
-    The table is partitioned by a hash bucket of `bucket_keys` (default: the
-    key).  Only buckets that receive rows are read and rewritten, with dynamic
-    partition overwrite, so a merge costs the size of the touched buckets, not
-    of the table.  The merged buckets are checkpointed to the shared checkpoint
-    folder before they replace the stored ones, which cuts the lineage to the
+    The table is partitioned by `bucket`, a function of the key columns (by
+    default a hash bucket of `bucket_keys`, or of the key).  Only partitions
+    that receive rows are read and rewritten, with dynamic partition overwrite,
+    so a merge costs the size of the touched partitions, not of the table.
+    When stored rows are merged, the result is checkpointed to the shared
+    checkpoint folder before it replaces them, which cuts the lineage to the
     files being replaced.  Because the winner is chosen by `order` alone,
     applying the same rows again, or in another order, gives the same table:
-    a replayed micro-batch cannot double-count.  Returns the touched buckets.
+    a replayed micro-batch cannot double-count.  Returns the touched partitions.
     """
     from panelprep.operators.current import latest_per_key
 
-    bucket_keys = bucket_keys or keys
-    incoming = rows.withColumn(BUCKET, bucket_of(bucket_keys, n_buckets)).persist()
+    if bucket is None:
+        bucket = bucket_of(bucket_keys or keys, n_buckets)
+    incoming = rows.withColumn(BUCKET, bucket).persist()
     try:
-        # At most n_buckets small integers reach the driver; they drive partition pruning.
+        # One small integer per touched partition reaches the driver; they drive partition pruning.
         touched = sorted(r[0] for r in incoming.select(BUCKET).distinct().collect())
         if not touched:
             return []
@@ -163,8 +171,9 @@ def upsert(
             stored = stored.where(F.col(BUCKET).isin(touched))
             merged = stored.unionByName(incoming.select(*stored.columns))
         merged = latest_per_key(merged, keys, order)
-        ensure_checkpoint_dir(spark)
-        merged = merged.checkpoint(eager=True)
+        if stored is not None:
+            ensure_checkpoint_dir(spark)
+            merged = merged.checkpoint(eager=True)
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET).parquet(path))
         return touched

@@ -101,7 +101,8 @@ def panel_batch_handler(feed: str, paths: StreamPaths, n_buckets: int = 64):
         try:
             write_batch_quarantine(checked.where(F.col("reason").isNotNull()), paths.quarantine, batch_id)
             good = trim_location(checked.where(F.col("reason").isNull()).drop("reason"))
-            tables.upsert(spark, paths.target, good, ["location", "date"], latest_report(), n_buckets=n_buckets)
+            tables.upsert(spark, paths.target, good, ["location", "date"], latest_report(),
+                          bucket=tables.month_bucket("date"))
         finally:
             checked.unpersist()
 
@@ -139,14 +140,14 @@ def accepted_within(days: int):
 
 
 def daily_totals_handler(paths: StreamPaths, cutoff_days: int = 30, n_buckets: int = 64):
-    """foreachBatch function: keep accepted current rows by day bucket and recompute touched days."""
+    """foreachBatch function: keep accepted current rows by month and recompute the touched months' days."""
     current_path = paths.side("current")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         accepted = trim_location(batch.where(accepted_within(cutoff_days)))
         touched = tables.upsert(spark, current_path, accepted, ["location", "date"], latest_report(),
-                                bucket_keys=["date"], n_buckets=n_buckets)
+                                bucket=tables.month_bucket("date"))
         if not touched:
             return
         current = spark.read.parquet(current_path).where(F.col(tables.BUCKET).isin(touched))
