@@ -229,3 +229,35 @@ prev AS (
 SELECT location, date, prev_total, new_vaccinations, total_vaccinations,
        total_vaccinations - prev_total - new_vaccinations AS diff
 FROM prev WHERE total_vaccinations - prev_total - new_vaccinations <> 0"""
+
+
+def vaccination_pace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per location: days from the first joined day with doses to the day coverage reaches 50 percent.
+
+    first_dose_date is the earliest joined day with a positive running total,
+    half_date the earliest with coverage_pct >= 50 (NULL if never),
+    days_to_half their distance in days, and avg_daily_doses the running total
+    on half_date divided by days_to_half + 1 (the days counted inclusively).
+    """
+    cov = running_coverage(spark, tables_dir)
+    firsts = cov.groupBy("location").agg(
+        F.min(F.when(F.col("running_total") > 0, F.col("date"))).alias("first_dose_date"),
+        F.min_by("running_total", F.when(F.col("coverage_pct") >= 50, F.col("date"))).alias("_half_total"),
+        F.min(F.when(F.col("coverage_pct") >= 50, F.col("date"))).alias("half_date"))
+    days = F.datediff("half_date", "first_dose_date")
+    return firsts.where(F.col("first_dose_date").isNotNull()).select(
+        "location", "first_dose_date", "half_date", days.cast("int").alias("days_to_half"),
+        F.when(F.col("half_date").isNotNull(), F.col("_half_total") / (days + 1)).alias("avg_daily_doses"))
+
+
+VACCINATION_PACE_SQL = f"""{RUNNING_TOTALS_SQL},
+cov AS (SELECT *, running_total / NULLIF(population, 0) * 100 AS coverage_pct FROM running),
+f AS (
+  SELECT location, min(date) FILTER (WHERE running_total > 0) AS first_dose_date,
+         min(date) FILTER (WHERE coverage_pct >= 50) AS half_date
+  FROM cov GROUP BY location
+)
+SELECT f.location, f.first_dose_date, f.half_date, CAST(f.half_date - f.first_dose_date AS INTEGER) AS days_to_half,
+       c.running_total / (f.half_date - f.first_dose_date + 1) AS avg_daily_doses
+FROM f LEFT JOIN cov c ON c.location = f.location AND c.date = f.half_date
+WHERE f.first_dose_date IS NOT NULL"""

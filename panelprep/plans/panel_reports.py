@@ -364,3 +364,26 @@ def approx_fatality_quantiles(spark: SparkSession, tables_dir: str, accuracy: in
     out = df.groupBy("continent").agg(F.count("death_pct").alias("n"), q.alias("_q"))
     return out.where(F.col("n") > 0).select(
         "continent", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
+
+
+def deaths_per_million_by_continent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per continent and day, new deaths per million people over locations reporting that day.
+
+    Sums new deaths and populations of the continent's current rows with a
+    known, positive population, so continents of different size compare
+    fairly.  NULL when no such location reports deaths that day.
+    """
+    df = known_cases(spark, tables_dir).where(F.col("population") > 0)
+    out = df.groupBy("continent", "date").agg(
+        F.sum("new_deaths").alias("new_deaths"),
+        F.sum(F.when(F.col("new_deaths").isNotNull(), F.col("population"))).alias("population"))
+    return out.withColumn("deaths_per_million", F.try_divide(F.col("new_deaths").cast("double"),
+                                                             F.col("population")) * F.lit(1_000_000.0))
+
+
+DEATHS_PER_MILLION_BY_CONTINENT_SQL = f"""WITH {CURRENT_CASES_SQL}
+SELECT continent, date, CAST(sum(new_deaths) AS BIGINT) AS new_deaths,
+       CAST(sum(population) FILTER (WHERE new_deaths IS NOT NULL) AS BIGINT) AS population,
+       CAST(sum(new_deaths) AS DOUBLE)
+         / NULLIF(sum(population) FILTER (WHERE new_deaths IS NOT NULL), 0) * 1000000 AS deaths_per_million
+FROM current_cases WHERE continent IS NOT NULL AND population > 0 GROUP BY continent, date"""

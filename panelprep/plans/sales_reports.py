@@ -390,3 +390,38 @@ def approx_distinct_parcels_by_city(spark: SparkSession, tables_dir: str, rsd: f
           .where(F.col("city").isNotNull()))
     return df.groupBy("city").agg(
         F.count(F.lit(1)).alias("sales"), F.approx_count_distinct("parcel_id", rsd).alias("parcels"))
+
+
+def sale_price_trend_by_city(spark: SparkSession, tables_dir: str, months: int = 12) -> DataFrame:
+    """Monthly median sale price per property city, and the median over the trailing `months` months.
+
+    The trailing median is exact over all sales of the window, not a median of
+    monthly medians: each sale is counted in the `months` windows that cover
+    its month (a fixed fan-out), then ranked per city and window end.
+    """
+    base = (read_property_sales(spark, tables_dir)
+            .select(address_city("property_address").alias("city"),
+                    F.trunc(F.to_date("sale_date"), "month").alias("month_start"), "sale_price")
+            .where(F.col("city").isNotNull() & F.col("sale_price").isNotNull()))
+    monthly = base.groupBy("city", "month_start").agg(F.count(F.lit(1)).alias("sales"))
+    monthly_median = exact_median(base, ["city", "month_start"], "sale_price", "median_price")
+    fanned = base.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(months - 1)))).select(
+        "city", F.add_months("month_start", F.col("_k")).alias("month_start"), "sale_price")
+    trailing = exact_median(fanned, ["city", "month_start"], "sale_price", f"trailing_{months}m_median")
+    return (monthly.join(monthly_median, ["city", "month_start"])
+            .join(trailing, ["city", "month_start"], "left")
+            .select("city", "month_start", "sales", "median_price", f"trailing_{months}m_median"))
+
+
+SALE_PRICE_TREND_BY_CITY_SQL = f"""WITH s AS (
+  SELECT {_city_sql('property_address')} AS city, CAST(date_trunc('month', sale_date) AS DATE) AS month_start,
+         sale_price
+  FROM property_sales
+), b AS (SELECT * FROM s WHERE city IS NOT NULL AND sale_price IS NOT NULL),
+m AS (SELECT city, month_start, count(*) AS sales, CAST(median(sale_price) AS DOUBLE) AS median_price
+      FROM b GROUP BY city, month_start)
+SELECT m.city, m.month_start, m.sales, m.median_price,
+       (SELECT CAST(median(b.sale_price) AS DOUBLE) FROM b
+        WHERE b.city = m.city AND b.month_start > m.month_start - INTERVAL 12 MONTH
+          AND b.month_start <= m.month_start) AS trailing_12m_median
+FROM m"""

@@ -71,6 +71,9 @@ JOBS_WITH_SQL = [
     (I.vaccination_report_quarantine, I.VACCINATION_REPORT_QUARANTINE_SQL, False),
     (I.ingest_vaccination_reports, I.INGEST_VACCINATION_REPORTS_SQL, False),
     (I.ingest_property_sales, I.INGEST_PROPERTY_SALES_SQL, False),
+    (P.deaths_per_million_by_continent, P.DEATHS_PER_MILLION_BY_CONTINENT_SQL, False),
+    (C.vaccination_pace, C.VACCINATION_PACE_SQL, False),
+    (S.sale_price_trend_by_city, S.SALE_PRICE_TREND_BY_CITY_SQL, False),
     (N.duplicate_sale_clusters, N.DUPLICATE_SALE_CLUSTERS_SQL, False),
     (N.ownership_groups, N.OWNERSHIP_GROUPS_SQL, False),
 ]
