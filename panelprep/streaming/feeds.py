@@ -20,6 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelprep.functions.expressions import percent
 from panelprep.operators import validation
 from panelprep.operators.cleaning import CleaningSpec, clean_records, sibling_donors
 from panelprep.operators.current import latest_per_key, trim_location
@@ -48,7 +49,7 @@ def latest_report():
 
 
 # Layout version of stream state; a change of layout starts new state instead of resuming old.
-STATE_VERSION = 1
+STATE_VERSION = 2
 
 COVERAGE_SCHEMA = ("continent string, location string, date date, population bigint, new_vaccinations bigint, "
                    "running_total double, coverage_pct double")
@@ -269,12 +270,17 @@ def coverage_feed(cases: DataFrame, vaccinations: DataFrame) -> DataFrame:
     return c.unionByName(v)
 
 
-def coverage_refresh_handler(paths: StreamPaths, n_buckets: int = 64):
-    """foreachBatch function: update current rows, then recompute coverage of the batch's locations only.
+def coverage_refresh_handler(paths: StreamPaths):
+    """foreachBatch function: update current rows, then recompute coverage from each changed day on.
 
-    Current rows and coverage are bucketed by location, so the locations a
-    batch touches are found by partition pruning, and the running totals of
-    other locations are carried over unchanged.
+    A report for a location can only change that location's running totals
+    from the report's day on.  So for every location in the batch, with
+    `start` its earliest reported day, the joined rows from `start` on are
+    recomputed, offset by the stored running total of the last joined day
+    before `start`; everything else is carried over.  Current rows and
+    coverage are partitioned by month, so a batch of recent reports reads and
+    rewrites only recent months, and a late report only the months from its
+    day on.
     """
     cases_path, vacc_path = paths.side("current_cases"), paths.side("current_vaccinations")
 
@@ -282,35 +288,47 @@ def coverage_refresh_handler(paths: StreamPaths, n_buckets: int = 64):
         spark = batch.sparkSession
         rows = trim_location(batch).persist()
         try:
+            month = tables.month_bucket("date")
             tables.upsert(spark, cases_path, rows.where(F.col("kind") == "case").drop("kind", "new_vaccinations"),
-                          ["location", "date"], latest_report(), bucket_keys=["location"], n_buckets=n_buckets)
+                          ["location", "date"], latest_report(), bucket=month)
             tables.upsert(spark, vacc_path,
                           rows.where(F.col("kind") == "vaccination").select(
                               "report_id", "location", "date", "reported_at", "new_vaccinations"),
-                          ["location", "date"], latest_report(), bucket_keys=["location"], n_buckets=n_buckets)
-            affected = rows.select("location").distinct().withColumn(
-                tables.BUCKET, tables.bucket_of(["location"], n_buckets))
-            touched = sorted(r[0] for r in affected.select(tables.BUCKET).distinct().collect())
-            if not touched:
+                          ["location", "date"], latest_report(), bucket=month)
+            starts = rows.groupBy("location").agg(F.min("date").alias("_start"))
+            first = starts.agg(F.min("_start")).first()[0]
+            if first is None:
                 return
-
-            def touched_rows(path: str) -> DataFrame | None:
-                stored = tables.try_read(spark, path)
-                if stored is None:
-                    return None
-                return (stored.where(F.col(tables.BUCKET).isin(touched))
-                        .join(affected.select("location"), "location", "left_semi").drop(tables.BUCKET))
-
-            cases, vacc = touched_rows(cases_path), touched_rows(vacc_path)
+            first_month = first.year * 100 + first.month
+            cases, vacc = tables.try_read(spark, cases_path), tables.try_read(spark, vacc_path)
             if cases is None or vacc is None:
                 return
-            fresh = running_coverage(cases, vacc).withColumn(tables.BUCKET, tables.bucket_of(["location"], n_buckets))
+
+            def changed(df: DataFrame) -> DataFrame:
+                recent = df.where(F.col(tables.BUCKET) >= first_month).drop(tables.BUCKET)
+                return (recent.join(starts, "location").where(F.col("date") >= F.col("_start"))
+                        .drop("_start"))
+
+            tail = running_coverage(changed(cases), changed(vacc), with_percent=False)
             stored = tables.try_read(spark, paths.target)
             if stored is not None:
-                kept = (stored.where(F.col(tables.BUCKET).isin(touched))
-                        .join(affected.select("location"), "location", "left_anti"))
+                before = (stored.join(starts, "location").where(F.col("date") < F.col("_start"))
+                          .groupBy("location").agg(F.max_by("running_total", "date").alias("_offset")))
+                tail = tail.join(before, "location", "left")
+            else:
+                tail = tail.withColumn("_offset", F.lit(None).cast("double"))
+            total = F.when(F.col("running_total").isNull() & F.col("_offset").isNull(), F.lit(None)).otherwise(
+                F.coalesce("running_total", F.lit(0.0)) + F.coalesce("_offset", F.lit(0.0)))
+            fresh = (tail.withColumn("running_total", total.cast("double")).drop("_offset")
+                     .withColumn("coverage_pct", percent("running_total", "population"))
+                     .withColumn(tables.BUCKET, month))
+            if stored is not None:
+                kept = (stored.where(F.col(tables.BUCKET) >= first_month)
+                        .join(starts, (stored["location"] == starts["location"]) & (stored["date"] >= starts["_start"]),
+                              "left_anti"))
                 fresh = kept.unionByName(fresh.select(*kept.columns))
-            tables.replace_buckets(spark, paths.target, fresh, touched)
+            months = sorted(r[0] for r in fresh.select(tables.BUCKET).distinct().collect())
+            tables.replace_buckets(spark, paths.target, fresh, months)
         finally:
             rows.unpersist()
 
