@@ -84,7 +84,7 @@ def fit_price_model(
     data = sale_features(train)
     class_medians = exact_median(data, ["land_use"], "sale_price", "class_median").cache()
     overall = exact_median(data.withColumn("_all", F.lit(0)), ["_all"], "sale_price", "m").first()["m"]
-    data = (data.join(F.broadcast(class_medians), "land_use")
+    data = (data.join(class_medians, "land_use")
             .withColumn("label", F.log(F.col("sale_price") / F.col("class_median"))))
     min_leaf = max(50, int(data.count() * min_leaf_share))
     tree = DecisionTreeRegressor(featuresCol="features", labelCol="label", maxDepth=max_depth,
@@ -104,7 +104,8 @@ def predict_price(model: SegmentMedianModel, rows: DataFrame) -> DataFrame:
     scored = model.pipeline.transform(sale_features(rows)).select("unique_id", "land_use", "leaf")
     base = F.coalesce(F.col("class_median"), F.lit(model.overall_median))
     price = base * F.exp(F.coalesce(F.col("shift"), F.lit(0.0)))
-    return (scored.join(F.broadcast(model.class_medians), "land_use", "left")
+    # The leaf table has at most 2**max_depth rows; the class table is left to the planner.
+    return (scored.join(model.class_medians, "land_use", "left")
             .join(F.broadcast(model.leaf_shifts), "leaf", "left")
             .select("unique_id", F.greatest(price, F.lit(1.0)).alias("predicted_price")))
 

@@ -221,7 +221,6 @@ def sales_cleaning_handler(paths: StreamPaths, spec: CleaningSpec = CleaningSpec
                                           n_buckets=n_buckets)
             tables.upsert(spark, missing_path, rows.where(F.col(addr).isNull()), [row_id],
                           [F.col(row_id).asc()], bucket_keys=[key], n_buckets=n_buckets)
-            donors = tables.read_keyed(spark, donors_path, schema_like=cand)
             stored_missing = tables.try_read(spark, missing_path)
             redo = rows
             if stored_missing is not None and donor_buckets:
@@ -229,6 +228,12 @@ def sales_cleaning_handler(paths: StreamPaths, spec: CleaningSpec = CleaningSpec
                            .join(cand.select(key), key, "left_semi").drop(tables.BUCKET))
                 redo = latest_per_key(rows.unionByName(revised.select(*rows.columns)),
                                       [row_id], [F.col(row_id).asc()])
+            # Only the donor buckets of parcels that still miss an address are read.
+            needed = sorted(r[0] for r in redo.where(F.col(addr).isNull())
+                            .select(tables.bucket_of([key], n_buckets).alias("b")).distinct().collect())
+            donors = tables.try_read(spark, donors_path)
+            donors = (cand.limit(0) if donors is None
+                      else donors.where(F.col(tables.BUCKET).isin(needed)).drop(tables.BUCKET))
             cleaned = clean_records(redo, spec, donors=donors).withColumn("_batch", F.lit(batch_id))
             tables.upsert(spark, paths.target, cleaned, [row_id], [F.col("_batch").desc()], n_buckets=n_buckets)
         finally:
