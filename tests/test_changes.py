@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from panelprep.operators import changes
 
+# All rows in this file are made up for the test.
+
 
 @pytest.fixture(scope="module")
 def df(spark):

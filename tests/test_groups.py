@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from panelprep.operators.groups import exact_median, previous_within_groups, row_numbers_within_groups
 
+# All rows in this file are made up for the test.
+
 
 def _rows(seed: int):
     rnd = random.Random(seed)

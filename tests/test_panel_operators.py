@@ -16,6 +16,8 @@ from panelprep.operators.current import current_reports
 
 D = datetime.date
 
+# All rows in this file are made up for the test.
+
 
 def day(n: int) -> datetime.date:
     return D(2021, 1, n)
