@@ -159,26 +159,36 @@ def upsert(
 
     if bucket is None:
         bucket = bucket_of(bucket_keys or keys, n_buckets)
-    incoming = rows.withColumn(BUCKET, bucket).persist()
-    try:
-        # One small integer per touched partition reaches the driver; they drive partition pruning.
-        touched = sorted(r[0] for r in incoming.select(BUCKET).distinct().collect())
-        if not touched:
-            return []
-        merged = incoming
-        stored = try_read(spark, path)
-        if stored is not None:
-            stored = stored.where(F.col(BUCKET).isin(touched))
-            merged = stored.unionByName(incoming.select(*stored.columns))
-        merged = latest_per_key(merged, keys, order)
-        if stored is not None:
-            ensure_checkpoint_dir(spark)
-            merged = merged.checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(path))
-        return touched
-    finally:
-        incoming.unpersist()
+    incoming = rows.withColumn(BUCKET, bucket)
+    # One small integer per touched partition reaches the driver; they drive partition pruning.  Only
+    # the key columns are read for this, so recomputing `rows` for the merge costs less than caching it.
+    touched = sorted(r[0] for r in incoming.select(BUCKET).distinct().collect())
+    if not touched:
+        return []
+    merged = incoming
+    stored = try_read(spark, path)
+    if stored is not None:
+        stored = stored.where(F.col(BUCKET).isin(touched))
+        merged = stored.unionByName(incoming.select(*stored.columns))
+    # Cluster by partition so each bucket is written by a few tasks (few, large files); the window
+    # partitions by the same columns, so this is its only shuffle.
+    merged = _cluster_by_bucket(spark, merged, keys, len(touched))
+    merged = latest_per_key(merged, [BUCKET, "_spread", *keys], order).drop("_spread")
+    if stored is not None:
+        ensure_checkpoint_dir(spark)
+        merged = merged.checkpoint(eager=True)
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET).parquet(path))
+    return touched
+
+
+def _cluster_by_bucket(spark: SparkSession, df: DataFrame, keys: list[str], n_touched: int) -> DataFrame:
+    """Hash-partition rows by (bucket, spread), spreading each bucket over about
+    shuffle_partitions / n_touched tasks by a hash of the key."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spread = max(1, partitions // max(1, n_touched))
+    salted = df.withColumn("_spread", F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(spread)))
+    return salted.repartition(BUCKET, "_spread")
 
 
 def replace_buckets(spark: SparkSession, path: str, rows: DataFrame, buckets: list[int]) -> None:
@@ -186,7 +196,8 @@ def replace_buckets(spark: SparkSession, path: str, rows: DataFrame, buckets: li
     if not buckets:
         return
     ensure_checkpoint_dir(spark)
-    rows = rows.checkpoint(eager=True)
+    keys = [c for c in rows.columns if c != BUCKET]
+    rows = _cluster_by_bucket(spark, rows, keys, len(buckets)).drop("_spread").checkpoint(eager=True)
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(path))
 
