@@ -126,19 +126,53 @@ def previous_within_groups(
     return j.drop("_first", "_prev_last", "_bucket")
 
 
+def cumulative_within_groups(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    order_value: Column,
+    weight: str,
+    out: str,
+    chunk: int = DEFAULT_CHUNK,
+) -> DataFrame:
+    """Running sum of `weight` within each group in `order` (rows up to and including this one)."""
+    keys = list(keys)
+    b = bucket_groups(df, keys, order_value, chunk)
+    w = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = b.withColumn("_local", F.sum(weight).over(w))
+    sums = b.groupBy(*keys, "_bucket").agg(F.sum(weight).alias("_s"))
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select(*keys, "_bucket", F.coalesce(F.sum("_s").over(earlier), F.lit(0)).alias("_off"))
+    out_df = null_safe_join(local, offsets, keys + ["_bucket"])
+    return out_df.withColumn(out, F.col("_local") + F.col("_off")).drop("_local", "_off", "_bucket")
+
+
 def exact_median(
     df: DataFrame, keys: Sequence[str], value: str, out: str, chunk: int = DEFAULT_CHUNK,
 ) -> DataFrame:
     """Exact median of `value` per group: the middle value, or the mean of the two middle ones.
 
-    NULL values are skipped.  Values are ranked with ``row_numbers_within_groups``,
-    so no task ever holds more than a bucket of one group, unlike an in-memory
-    percentile buffer that grows with a group's distinct values.
+    NULL values are skipped.  Equal values are first collapsed into one row
+    with a count (combined map-side, so a value repeated across a third of the
+    rows costs one row per task), then distinct values are ranked by their
+    cumulative count with ``cumulative_within_groups``.  No task holds more than
+    a bucket of one group's distinct values, unlike an in-memory percentile
+    buffer.
     """
     keys = list(keys)
-    vals = df.select(*keys, value).where(F.col(value).isNotNull())
-    ranked = row_numbers_within_groups(vals, keys, [value], F.col(value), "_rank", chunk=chunk, group_size="_size")
+    counts = (df.where(F.col(value).isNotNull()).groupBy(*keys, value)
+              .agg(F.count(F.lit(1)).alias("_w")))
+    ranked = cumulative_within_groups(counts, keys, [value], F.col(value), "_w", "_upto", chunk)
+    sizes = counts.groupBy(*keys).agg(F.sum("_w").alias("_size"))
+    ranked = null_safe_join(ranked, sizes, keys)
     lo = F.floor((F.col("_size") + 1) / 2)
     hi = F.ceil((F.col("_size") + 1) / 2)
-    middle = ranked.where((F.col("_rank") == lo) | (F.col("_rank") == hi))
-    return middle.groupBy(*keys).agg(F.avg(F.col(value).cast("double")).alias(out))
+    first_rank = F.col("_upto") - F.col("_w") + 1
+
+    def covers(rank: Column) -> Column:
+        return (first_rank <= rank) & (F.col("_upto") >= rank)
+
+    middle = ranked.where(covers(lo) | covers(hi)).withColumn(
+        "_n", covers(lo).cast("int") + covers(hi).cast("int"))
+    total = F.sum(F.col(value).cast("double") * F.col("_n"))
+    return middle.groupBy(*keys).agg((total / F.sum("_n")).alias(out))

@@ -210,9 +210,8 @@ def sales_cleaning_handler(paths: StreamPaths, spec: CleaningSpec = CleaningSpec
     donors_path, missing_path = paths.side("donors"), paths.side("missing")
     key, row_id, addr = spec.key, spec.row_id, spec.address
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch
+    def handle(rows: DataFrame, batch_id: int) -> None:
+        spark = rows.sparkSession
         cand = sibling_donors(rows, addr, key, row_id)
         donor_buckets = tables.upsert(spark, donors_path, cand, [key], [F.col("_donor_id").asc()],
                                       n_buckets=n_buckets)
