@@ -149,6 +149,7 @@ def cumulative_within_groups(
 
 def exact_median(
     df: DataFrame, keys: Sequence[str], value: str, out: str, chunk: int = DEFAULT_CHUNK,
+    weight: str | None = None,
 ) -> DataFrame:
     """Exact median of `value` per group: the middle value, or the mean of the two middle ones.
 
@@ -157,11 +158,11 @@ def exact_median(
     rows costs one row per task), then distinct values are ranked by their
     cumulative count with ``cumulative_within_groups``.  No task holds more than
     a bucket of one group's distinct values, unlike an in-memory percentile
-    buffer.
+    buffer.  With `weight`, each row counts that many times.
     """
     keys = list(keys)
-    counts = (df.where(F.col(value).isNotNull()).groupBy(*keys, value)
-              .agg(F.count(F.lit(1)).alias("_w")))
+    w = F.count(F.lit(1)) if weight is None else F.sum(weight)
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(w.alias("_w"))
     ranked = cumulative_within_groups(counts, keys, [value], F.col(value), "_w", "_upto", chunk)
     sizes = counts.groupBy(*keys).agg(F.sum("_w").alias("_size"))
     ranked = null_safe_join(ranked, sizes, keys)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from panelprep.functions.expressions import percent
 from panelprep.operators import validation
 from panelprep.operators.cleaning import CleaningSpec, clean_records, sibling_donors
-from panelprep.operators.current import latest_per_key, trim_location
+from panelprep.operators.current import trim_location
 from panelprep.operators.panel import running_coverage
 from panelprep.sources import tables
 from panelprep.sources.feeds import (
@@ -49,7 +49,7 @@ def latest_report():
 
 
 # Layout version of stream state; a change of layout starts new state instead of resuming old.
-STATE_VERSION = 2
+STATE_VERSION = 3
 
 COVERAGE_SCHEMA = ("continent string, location string, date date, population bigint, new_vaccinations bigint, "
                    "running_total double, coverage_pct double")
@@ -215,15 +215,15 @@ def sales_cleaning_handler(paths: StreamPaths, spec: CleaningSpec = CleaningSpec
         cand = sibling_donors(rows, addr, key, row_id)
         donor_buckets = tables.upsert(spark, donors_path, cand, [key], [F.col("_donor_id").asc()],
                                       n_buckets=n_buckets)
-        tables.upsert(spark, missing_path, rows.where(F.col(addr).isNull()), [row_id],
-                      [F.col(row_id).asc()], bucket_keys=[key], n_buckets=n_buckets)
+        tables.upsert(spark, missing_path, rows.where(F.col(addr).isNull()).withColumn("_seen", F.lit(batch_id)),
+                      [row_id], [F.col("_seen").desc()], bucket_keys=[key], n_buckets=n_buckets)
         stored_missing = tables.try_read(spark, missing_path)
-        redo = rows
+        redo = rows.withColumn("_own", F.lit(True))
         if stored_missing is not None and donor_buckets:
-            revised = (stored_missing.where(F.col(tables.BUCKET).isin(donor_buckets))
-                       .join(cand.select(key), key, "left_semi").drop(tables.BUCKET))
-            redo = latest_per_key(rows.unionByName(revised.select(*rows.columns)),
-                                  [row_id], [F.col(row_id).asc()])
+            # Address-less rows of earlier batches whose parcel may have a better donor now.
+            revised = (stored_missing.where(F.col(tables.BUCKET).isin(donor_buckets) & (F.col("_seen") < batch_id))
+                       .join(cand.select(key), key, "left_semi"))
+            redo = redo.unionByName(revised.select(*rows.columns).withColumn("_own", F.lit(False)))
         # Only the donor buckets of parcels that still miss an address are read.
         needed = sorted(r[0] for r in redo.where(F.col(addr).isNull())
                         .select(tables.bucket_of([key], n_buckets).alias("b")).distinct().collect())
@@ -231,7 +231,8 @@ def sales_cleaning_handler(paths: StreamPaths, spec: CleaningSpec = CleaningSpec
         donors = (cand.limit(0) if donors is None
                   else donors.where(F.col(tables.BUCKET).isin(needed)).drop(tables.BUCKET))
         cleaned = clean_records(redo, spec, donors=donors).withColumn("_batch", F.lit(batch_id))
-        tables.upsert(spark, paths.target, cleaned, [row_id], [F.col("_batch").desc()], n_buckets=n_buckets)
+        tables.upsert(spark, paths.target, cleaned, [row_id], [F.col("_batch").desc(), F.col("_own").desc()],
+                      n_buckets=n_buckets)
 
     return handle
 
@@ -250,7 +251,7 @@ def stream_clean_sales(
     stored = tables.try_read(spark, paths.target)
     if stored is None:
         return clean_records(spark.createDataFrame([], PROPERTY_SALES_SCHEMA))
-    return stored.drop(tables.BUCKET, "_batch")
+    return stored.drop(tables.BUCKET, "_batch", "_own")
 
 
 # --- incremental running coverage -----------------------------------------
