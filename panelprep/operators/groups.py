@@ -173,7 +173,9 @@ def exact_median(
     def covers(rank: Column) -> Column:
         return (first_rank <= rank) & (F.col("_upto") >= rank)
 
-    middle = ranked.where(covers(lo) | covers(hi)).withColumn(
-        "_n", covers(lo).cast("int") + covers(hi).cast("int"))
-    total = F.sum(F.col(value).cast("double") * F.col("_n"))
-    return middle.groupBy(*keys).agg((total / F.sum("_n")).alias(out))
+    middle = ranked.where(covers(lo) | covers(hi))
+    v = F.col(value).cast("double")
+    low = F.max(F.when(covers(lo), v))
+    high = F.max(F.when(covers(hi), v))
+    # Interpolated as low + (high - low) / 2, the usual continuous-median formula.
+    return middle.groupBy(*keys).agg((low + (high - low) * F.lit(0.5)).alias(out))
