@@ -101,10 +101,7 @@ def staged_coverage(
     location = location or tables.output_path(spark, "staging", name)
     rows = coverage_rows(
         current_cases(spark, tables_dir), current_vaccinations(spark, tables_dir), with_percent=False)
-    tables.drop_staging_table(spark, name)
-    tables.create_staging_table(spark, name, STAGING_COLUMNS, location)
-    tables.insert_by_position(rows, name)
-    stored = spark.table(name)
+    stored = tables.stage_table(spark, rows, name, STAGING_COLUMNS, location)
     return stored.withColumn("coverage_pct", percent("running_total", "population"))
 
 

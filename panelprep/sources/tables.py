@@ -97,6 +97,18 @@ def insert_by_position(df: DataFrame, name: str) -> None:
     converted.write.insertInto(name, overwrite=True)
 
 
+def stage_table(spark: SparkSession, df: DataFrame, name: str, ddl: str, location: str) -> DataFrame:
+    """Store `df` as a typed staging table, replacing any earlier one, and return the stored table.
+
+    The three steps a staging table takes: drop it if it exists, create it
+    empty with the declared column types, insert the rows by position.
+    """
+    drop_staging_table(spark, name)
+    create_staging_table(spark, name, ddl, location)
+    insert_by_position(df, name)
+    return spark.table(name)
+
+
 # --- views -----------------------------------------------------------------
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

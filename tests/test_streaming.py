@@ -8,6 +8,7 @@ import shutil
 import tempfile
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from oracle import assert_same, duckdb_rows, normalized
@@ -19,7 +20,7 @@ from panelprep.streaming import feeds, reference_sql
 def _split_feed(df, parts: int, order) -> list[str]:
     """Write a feed as `parts` files in the given row order; return the file paths in that order."""
     out = tempfile.mkdtemp(prefix="feed-parts-")
-    (df.withColumn("_part", F.ntile(parts).over(__import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(order)))
+    (df.withColumn("_part", F.ntile(parts).over(Window.orderBy(order)))
      .repartition(parts, "_part").sortWithinPartitions("_part").drop("_part")
      .write.mode("overwrite").parquet(os.path.join(out, "all")))
     return sorted(glob.glob(os.path.join(out, "all", "part-*.parquet")))
