@@ -46,17 +46,20 @@ def seconds_of(ts: str | Column) -> Column:
 
 def bucket_groups(
     df: DataFrame, keys: Sequence[str], order_value: Column, chunk: int = DEFAULT_CHUNK,
-    keep_size: str | None = None, min_group_size: int = 1,
+    keep_size: str | None = None, min_group_size: int = 1, weight: str | None = None,
 ) -> DataFrame:
     """Add `_bucket`: a range of `order_value` within the group holding about `chunk` rows.
 
     The bucket is a non-decreasing function of the ordering value, so rows with
     equal values share a bucket and bucket order follows row order.  Groups
-    with fewer than `min_group_size` rows are dropped.
+    with fewer than `min_group_size` rows are dropped.  `keep_size` keeps the
+    group's row count, or its total `weight` when one is given.
     """
     d = df.withColumn("_ov", order_value.cast("double"))
+    size = F.count(F.lit(1)) if weight is None else F.sum(weight)
     stats = d.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_ov").alias("_lo"), F.max("_ov").alias("_hi"))
+        F.count(F.lit(1)).alias("_n"), F.min("_ov").alias("_lo"), F.max("_ov").alias("_hi"),
+        size.alias("_size"))
     if min_group_size > 1:
         stats = stats.where(F.col("_n") >= min_group_size)
     j = null_safe_join(d, stats, keys)
@@ -64,8 +67,8 @@ def bucket_groups(
     bucket = F.when(F.col("_n") <= chunk, F.lit(0)).otherwise(F.floor((F.col("_ov") - F.col("_lo")) / width))
     j = j.withColumn("_bucket", bucket.cast("long"))
     if keep_size:
-        j = j.withColumnRenamed("_n", keep_size)
-    return j.drop("_ov", "_n", "_lo", "_hi")
+        j = j.withColumnRenamed("_size", keep_size)
+    return j.drop(*[c for c in ("_ov", "_n", "_lo", "_hi", "_size") if c != keep_size])
 
 
 def row_numbers_within_groups(
@@ -134,10 +137,14 @@ def cumulative_within_groups(
     weight: str,
     out: str,
     chunk: int = DEFAULT_CHUNK,
+    total: str | None = None,
 ) -> DataFrame:
-    """Running sum of `weight` within each group in `order` (rows up to and including this one)."""
+    """Running sum of `weight` within each group in `order` (rows up to and including this one).
+
+    With `total` the group's whole weight is kept in that column.
+    """
     keys = list(keys)
-    b = bucket_groups(df, keys, order_value, chunk)
+    b = bucket_groups(df, keys, order_value, chunk, keep_size=total, weight=weight)
     w = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = b.withColumn("_local", F.sum(weight).over(w))
     sums = b.groupBy(*keys, "_bucket").agg(F.sum(weight).alias("_s"))
@@ -163,9 +170,7 @@ def exact_median(
     keys = list(keys)
     w = F.count(F.lit(1)) if weight is None else F.sum(weight)
     counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(w.alias("_w"))
-    ranked = cumulative_within_groups(counts, keys, [value], F.col(value), "_w", "_upto", chunk)
-    sizes = counts.groupBy(*keys).agg(F.sum("_w").alias("_size"))
-    ranked = null_safe_join(ranked, sizes, keys)
+    ranked = cumulative_within_groups(counts, keys, [value], F.col(value), "_w", "_upto", chunk, total="_size")
     lo = F.floor((F.col("_size") + 1) / 2)
     hi = F.ceil((F.col("_size") + 1) / 2)
     first_rank = F.col("_upto") - F.col("_w") + 1
