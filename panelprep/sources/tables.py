@@ -15,9 +15,14 @@ is lost, never duplicates rows.
 
 from __future__ import annotations
 
+import hashlib
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelprep.operators.current import latest_per_key
+
 _ROOT_KEY = "spark.checkpoint.dir"
 # Optional session setting that sends this library's outputs to another shared folder.
 OVERRIDE_KEY = "spark.panelprep.storage.dir"
@@ -129,8 +134,8 @@ def try_read(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at `path`, or None when nothing has been written there yet."""
     try:
         return spark.read.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+    except AnalysisException as exc:
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
 
@@ -167,8 +172,6 @@ def upsert(
     applying the same rows again, or in another order, gives the same table:
     a replayed micro-batch cannot double-count.  Returns the touched partitions.
     """
-    from panelprep.operators.current import latest_per_key
-
     if bucket is None:
         bucket = bucket_of(bucket_keys or keys, n_buckets)
     incoming = rows.withColumn(BUCKET, bucket)
@@ -226,6 +229,5 @@ def read_keyed(spark: SparkSession, path: str, schema_like: DataFrame | None = N
 
 def source_tag(path: str) -> str:
     """Short stable tag of a source path, so outputs of different sources never mix."""
-    import hashlib
 
     return hashlib.sha1(path.encode()).hexdigest()[:12]
