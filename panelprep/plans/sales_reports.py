@@ -404,10 +404,10 @@ def sale_price_trend_by_city(spark: SparkSession, tables_dir: str, months: int =
             .select(address_city("property_address").alias("city"),
                     F.trunc(F.to_date("sale_date"), "month").alias("month_start"), "sale_price")
             .where(F.col("city").isNotNull() & F.col("sale_price").isNotNull()))
-    monthly = base.groupBy("city", "month_start").agg(F.count(F.lit(1)).alias("sales"))
-    monthly_median = exact_median(base, ["city", "month_start"], "sale_price", "median_price")
-    # Equal prices of a city and month collapse to one weighted row before the fan-out.
+    # Equal prices of a city and month collapse to one weighted row; both medians start from it.
     counts = base.groupBy("city", "month_start", "sale_price").agg(F.count(F.lit(1)).alias("_w"))
+    monthly = counts.groupBy("city", "month_start").agg(F.sum("_w").alias("sales"))
+    monthly_median = exact_median(counts, ["city", "month_start"], "sale_price", "median_price", weight="_w")
     fanned = counts.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(months - 1)))).select(
         "city", F.add_months("month_start", F.col("_k")).alias("month_start"), "sale_price", "_w")
     trailing = exact_median(fanned, ["city", "month_start"], "sale_price", f"trailing_{months}m_median",
