@@ -168,6 +168,18 @@ def stream_daily_totals_late_cutoff(spark: SparkSession, tables_dir: str, cutoff
     return tables.read_keyed(spark, paths.target, empty).select("date", "total_new_cases", "total_new_deaths")
 
 
+# The batch result the late-cutoff stream ends with: daily totals over reports arriving within
+# 30 days of their day, latest per location and day.
+STREAM_DAILY_TOTALS_LATE_CUTOFF_SQL = """WITH accepted AS (
+  SELECT * FROM case_reports WHERE reported_at <= CAST(date AS TIMESTAMP) + INTERVAL 30 DAY
+), cur AS (
+  SELECT * FROM accepted
+  QUALIFY row_number() OVER (PARTITION BY rtrim(location), date ORDER BY reported_at DESC, report_id DESC) = 1
+)
+SELECT date, CAST(sum(new_cases) AS BIGINT) AS total_new_cases, CAST(sum(new_deaths) AS BIGINT) AS total_new_deaths
+FROM cur WHERE continent IS NOT NULL GROUP BY date"""
+
+
 # --- monthly sales volume (stateful aggregation) ------------------------------
 
 def monthly_sales_stream(stream: DataFrame) -> DataFrame:
@@ -195,6 +207,12 @@ def monthly_sales_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.read_keyed(spark, paths.target, empty).select("month_start", "sales", "total_price")
 
 
+# The batch result the monthly stream ends with: sales count and value by calendar month.
+MONTHLY_SALES_VOLUME_SQL = """SELECT CAST(date_trunc('month', sale_date) AS DATE) AS month_start, count(*) AS sales,
+       CAST(sum(sale_price) AS BIGINT) AS total_price
+FROM property_sales GROUP BY 1"""
+
+
 # --- incremental record cleaning --------------------------------------------
 
 def sales_cleaning_handler(paths: StreamPaths, spec: CleaningSpec = CleaningSpec(), n_buckets: int = 64):

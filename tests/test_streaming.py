@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from oracle import assert_same, duckdb_rows, normalized
 from panelprep.plans import coverage_reports, ingest, sales_reports
 from panelprep.sources.feeds import CASE_REPORTS, PROPERTY_SALES, VACCINATION_REPORTS, read_table, table_path
-from panelprep.streaming import feeds, reference_sql
+from panelprep.streaming import feeds
 
 
 def _split_feed(df, parts: int, order) -> list[str]:
@@ -88,8 +88,8 @@ def test_coverage_refresh_resumes(spark, tables_dir):
 
 
 @pytest.mark.parametrize("job,sql", [
-    (feeds.stream_daily_totals_late_cutoff, reference_sql.STREAM_DAILY_TOTALS_LATE_CUTOFF_SQL),
-    (feeds.monthly_sales_volume, reference_sql.MONTHLY_SALES_VOLUME_SQL),
+    (feeds.stream_daily_totals_late_cutoff, feeds.STREAM_DAILY_TOTALS_LATE_CUTOFF_SQL),
+    (feeds.monthly_sales_volume, feeds.MONTHLY_SALES_VOLUME_SQL),
     (feeds.stream_case_reports, ingest.INGEST_CASE_REPORTS_SQL),
     (feeds.stream_sales_cleaning, sales_reports.CLEAN_SALES_RECORDS_SQL),
     (feeds.refresh_coverage_incremental, coverage_reports.RUNNING_COVERAGE_SQL),
@@ -112,4 +112,4 @@ def test_monthly_volume_counts_late_rows_across_restarts(spark, tables_dir):
     feeds.monthly_sales_volume(spark, src_tables)
     _deliver(files[2:], source)
     final = feeds.monthly_sales_volume(spark, src_tables)
-    assert_same(final, tables_dir, reference_sql.MONTHLY_SALES_VOLUME_SQL)
+    assert_same(final, tables_dir, feeds.MONTHLY_SALES_VOLUME_SQL)
