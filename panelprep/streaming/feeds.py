@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from panelprep.functions.expressions import percent
@@ -59,11 +60,27 @@ def _empty(spark: SparkSession, schema) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def run_until_caught_up(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+def start_stream(
+    stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str,
+    processing_time: str | None = None, output_mode: str = "append",
+) -> StreamingQuery:
+    """Start applying micro-batches with `on_batch`; returns the running query.
+
+    With `processing_time` (e.g. "5 minutes") the query keeps running and picks
+    up new files as they land; without it, it processes what is available now
+    and stops.  Either way it resumes from `checkpoint` after a stop.
+    """
+    writer = (stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def run_until_caught_up(
+    stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str, output_mode: str = "append",
+) -> None:
     """Process everything available now in micro-batches, then stop; resumable from `checkpoint`."""
-    query = (stream.writeStream.foreachBatch(on_batch)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+    query = start_stream(stream, on_batch, checkpoint, output_mode=output_mode)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"stream failed: {query.exception()}")
@@ -115,6 +132,11 @@ def stream_current_panel(
     """Keep the current panel of a report feed up to date from its files; return the target table."""
     stream = read_table_stream(spark, source, feed, max_files_per_trigger)
     run_until_caught_up(stream, panel_batch_handler(feed, paths, n_buckets), paths.checkpoint)
+    return read_keyed_panel(spark, paths, feed)
+
+
+def read_keyed_panel(spark: SparkSession, paths: StreamPaths, feed: str) -> DataFrame:
+    """The current panel a stream maintains, in the feed's column order (empty before any output)."""
     schema = CASE_REPORTS_SCHEMA if feed == CASE_REPORTS else VACCINATION_REPORTS_SCHEMA
     return tables.read_keyed(spark, paths.target, _empty(spark, schema)).select(*schema.names)
 
@@ -198,11 +220,7 @@ def monthly_sales_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
                       ["month_start"], [F.col("_batch").desc()], n_buckets=16)
 
     stream = monthly_sales_stream(read_table_stream(spark, src, PROPERTY_SALES))
-    query = (stream.writeStream.outputMode("update").foreachBatch(handle)
-             .option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(f"stream failed: {query.exception()}")
+    run_until_caught_up(stream, handle, paths.checkpoint, output_mode="update")
     empty = _empty(spark, "month_start date, sales bigint, total_price bigint")
     return tables.read_keyed(spark, paths.target, empty).select("month_start", "sales", "total_price")
 

@@ -113,3 +113,23 @@ def test_monthly_volume_counts_late_rows_across_restarts(spark, tables_dir):
     _deliver(files[2:], source)
     final = feeds.monthly_sales_volume(spark, src_tables)
     assert_same(final, tables_dir, feeds.MONTHLY_SALES_VOLUME_SQL)
+
+
+def test_continuous_stream_picks_up_new_files(spark, tables_dir):
+    raw = read_table(spark, tables_dir, CASE_REPORTS)
+    files = _split_feed(raw, 3, F.rand(21))
+    work = tempfile.mkdtemp(prefix="case-continuous-")
+    source = os.path.join(work, "source")
+    _deliver(files[:1], source)
+    paths = feeds.StreamPaths(spark, "case_panel_continuous", source, root=os.path.join(work, "job"))
+    stream = feeds.read_table_stream(spark, source, CASE_REPORTS)
+    query = feeds.start_stream(stream, feeds.panel_batch_handler(CASE_REPORTS, paths), paths.checkpoint,
+                               processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        _deliver(files[1:], source)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    final = feeds.read_keyed_panel(spark, paths, CASE_REPORTS)
+    assert _rows(final) == _rows(ingest.ingest_case_reports(spark, tables_dir))
