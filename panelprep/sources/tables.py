@@ -159,6 +159,7 @@ def upsert(
     bucket_keys: list[str] | None = None,
     n_buckets: int = 64,
     bucket=None,
+    touched: list[int] | None = None,
 ) -> list[int]:
     """Merge `rows` into the keyed table at `path`; per key the first row under `order` wins.
 
@@ -170,14 +171,17 @@ def upsert(
     checkpoint folder before it replaces them, which cuts the lineage to the
     files being replaced.  Because the winner is chosen by `order` alone,
     applying the same rows again, or in another order, gives the same table:
-    a replayed micro-batch cannot double-count.  Returns the touched partitions.
+    a replayed micro-batch cannot double-count.  Returns the touched partitions;
+    a caller that already knows them (from the keys alone) passes `touched`,
+    which spares computing `rows` once just to list them.
     """
     if bucket is None:
         bucket = bucket_of(bucket_keys or keys, n_buckets)
     incoming = rows.withColumn(BUCKET, bucket)
     # One small integer per touched partition reaches the driver; they drive partition pruning.  Only
     # the key columns are read for this, so recomputing `rows` for the merge costs less than caching it.
-    touched = sorted(r[0] for r in incoming.select(BUCKET).distinct().collect())
+    if touched is None:
+        touched = sorted(r[0] for r in incoming.select(BUCKET).distinct().collect())
     if not touched:
         return []
     merged = incoming

@@ -267,8 +267,11 @@ def sales_cleaning_handler(paths: StreamPaths, spec: CleaningSpec = CleaningSpec
         donors = (cand.limit(0) if donors is None
                   else donors.where(F.col(tables.BUCKET).isin(needed)).drop(tables.BUCKET))
         cleaned = clean_records(redo, spec, donors=donors).withColumn("_batch", F.lit(batch_id))
+        # Cleaning keeps every row, so the touched buckets follow from the re-cleaned ids alone.
+        touched = sorted(r[0] for r in redo.select(tables.bucket_of([row_id], n_buckets).alias("b"))
+                         .distinct().collect())
         tables.upsert(spark, paths.target, cleaned, [row_id], [F.col("_batch").desc(), F.col("_own").desc()],
-                      n_buckets=n_buckets)
+                      n_buckets=n_buckets, touched=touched)
 
     return handle
 
