@@ -210,15 +210,22 @@ def _cluster_by_bucket(spark: SparkSession, df: DataFrame, keys: list[str], n_to
     return salted.repartition(BUCKET, "_spread")
 
 
-def replace_buckets(spark: SparkSession, path: str, rows: DataFrame, buckets: list[int]) -> None:
-    """Replace the given buckets of a bucketed table with `rows` (which carry BUCKET)."""
-    if not buckets:
-        return
+def replace_buckets(spark: SparkSession, path: str, rows: DataFrame) -> list[int]:
+    """Replace the partitions of a bucketed table that `rows` (carrying BUCKET) fall in.
+
+    The rows are checkpointed first: computed once, and cut off from the files
+    they replace.  Returns the replaced partitions.
+    """
     ensure_checkpoint_dir(spark)
+    rows = rows.checkpoint(eager=True)
+    buckets = sorted(r[0] for r in rows.select(BUCKET).distinct().collect())
+    if not buckets:
+        return []
     keys = [c for c in rows.columns if c != BUCKET]
-    rows = _cluster_by_bucket(spark, rows, keys, len(buckets)).drop("_spread").checkpoint(eager=True)
+    rows = _cluster_by_bucket(spark, rows, keys, len(buckets)).drop("_spread")
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(path))
+    return buckets
 
 
 def read_keyed(spark: SparkSession, path: str, schema_like: DataFrame | None = None) -> DataFrame:

@@ -175,7 +175,7 @@ def daily_totals_handler(paths: StreamPaths, cutoff_days: int = 30, n_buckets: i
         totals = (current.where(F.col("continent").isNotNull())
                   .groupBy(tables.BUCKET, "date")
                   .agg(F.sum("new_cases").alias("total_new_cases"), F.sum("new_deaths").alias("total_new_deaths")))
-        tables.replace_buckets(spark, paths.target, totals, touched)
+        tables.replace_buckets(spark, paths.target, totals)
 
     return handle
 
@@ -365,8 +365,7 @@ def coverage_refresh_handler(paths: StreamPaths):
                     .join(starts, (stored["location"] == starts["location"]) & (stored["date"] >= starts["_start"]),
                           "left_anti"))
             fresh = kept.unionByName(fresh.select(*kept.columns))
-        months = sorted(r[0] for r in fresh.select(tables.BUCKET).distinct().collect())
-        tables.replace_buckets(spark, paths.target, fresh, months)
+        tables.replace_buckets(spark, paths.target, fresh)
 
     return handle
 
