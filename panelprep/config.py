@@ -31,6 +31,8 @@ def recommended_conf(total_cores: int, shuffle_bytes: int | None = None) -> dict
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.parquet.filterPushdown": "true",
         "spark.sql.sources.partitionOverwriteMode": "static",
+        # Spark removes the checkpoint files it wrote once their DataFrames are gone.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # No web server unless the operator turns it on.
         "spark.ui.enabled": "false",
         "spark.sql.streaming.stateStore.providerClass":
