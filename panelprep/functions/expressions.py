@@ -101,10 +101,13 @@ def recode(s: str | Column, mapping: dict[str, str], ignore_case: bool = False)
     return s if out is None else out.otherwise(s)
 
 
-def to_day(c: str | Column, formats: tuple[str, ...] = ()) -> Column:
-    """Calendar day of a timestamp, date, or text (ISO first, then each of `formats`)."""
+def to_day(c: str | Column, formats: tuple[str, ...] = (), text: bool = False) -> Column:
+    """Calendar day of a timestamp or date, or of text (ISO first, then each of `formats`).
+
+    Text that matches no format gives NULL rather than an error.
+    """
     c = as_col(c)
-    if not formats:
+    if not formats and not text:
         return F.to_date(c)
     tries = [F.try_to_date(c.cast("string"))] + [F.try_to_date(c.cast("string"), f) for f in formats]
     return F.coalesce(*tries)
