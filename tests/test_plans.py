@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import re
 from contextlib import redirect_stdout
 
 import pytest
@@ -50,8 +51,9 @@ def test_coverage_join_reuses_the_dedup_partitioning(spark, tables_dir):
         text = plan_text(coverage_reports.running_coverage(spark, tables_dir))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    # One exchange per feed for current rows, one for the running total; none extra for the join.
-    assert text.count("Exchange hashpartitioning") <= 3 or text.count("Exchange") <= 3
+    # One shuffle per feed for current rows, one for the running total; none extra for the join.
+    assert 1 <= len(re.findall(r"^\(\d+\) Exchange", text, flags=re.M)) <= 3
+    assert "SortMergeJoin" in text
 
 
 def test_cleaning_collapses_row_wise_steps(spark, tables_dir):
