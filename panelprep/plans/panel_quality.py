@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from panelprep.functions.expressions import percent
 from panelprep.operators.current import trim_location
+from panelprep.operators.groups import exact_median
 from panelprep.plans.panel_reports import CURRENT_CASES_SQL, current_cases
 from panelprep.sources.feeds import read_case_reports
 
@@ -187,3 +188,34 @@ LATE_REPORT_SUMMARY_SQL = """WITH reports AS (
 SELECT location, count(*) AS reports, count(*) FILTER (WHERE delay > 7 * 86400000000) AS late_reports,
        CAST(floor(max(delay) / 86400000000) AS INTEGER) AS max_delay_days
 FROM d GROUP BY location"""
+
+
+def reporting_delay_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per continent and month, the exact median delay in hours from a day to its first report.
+
+    Each location and day counts once, with the earliest report that arrived
+    for it; its continent is that report's.  Summary rows (no continent) are
+    left out.  Shows whether the feed gets faster or slower over time.
+    """
+    raw = trim_location(read_case_reports(spark, tables_dir))
+    first = (raw.groupBy("location", "date")
+             .agg(F.min_by(F.struct("continent", "reported_at"), F.struct("reported_at", "report_id")).alias("_f"))
+             .select("location", "date", "_f.continent", "_f.reported_at")
+             .where(F.col("continent").isNotNull()))
+    delay = F.timestamp_diff("MICROSECOND", F.col("date").cast("timestamp_ntz"), F.col("reported_at"))
+    hours = first.select("continent", F.trunc("date", "month").alias("month_start"),
+                         (delay.cast("double") / F.lit(3_600_000_000.0)).alias("_hours"))
+    days = hours.groupBy("continent", "month_start").agg(F.count(F.lit(1)).alias("days"))
+    med = exact_median(hours, ["continent", "month_start"], "_hours", "median_delay_hours")
+    return days.join(med, ["continent", "month_start"]).select("continent", "month_start", "days", "median_delay_hours")
+
+
+REPORTING_DELAY_TREND_SQL = """WITH first AS (
+  SELECT rtrim(location) AS location, date, arg_min_null(continent, (reported_at, report_id)) AS continent,
+         min(reported_at) AS reported_at
+  FROM case_reports GROUP BY rtrim(location), date
+)
+SELECT continent, CAST(date_trunc('month', date) AS DATE) AS month_start, count(*) AS days,
+       median(CAST(epoch_us(reported_at) - epoch_us(CAST(date AS TIMESTAMP)) AS DOUBLE) / CAST(3600000000 AS DOUBLE))
+         AS median_delay_hours
+FROM first WHERE continent IS NOT NULL GROUP BY continent, month_start"""

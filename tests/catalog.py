@@ -45,6 +45,7 @@ JOBS_WITH_SQL = [
     (Q.negative_corrections, Q.NEGATIVE_CORRECTIONS_SQL, False),
     (Q.report_revision_counts, Q.REPORT_REVISION_COUNTS_SQL, False),
     (Q.late_report_summary, Q.LATE_REPORT_SUMMARY_SQL, False),
+    (Q.reporting_delay_trend, Q.REPORTING_DELAY_TREND_SQL, False),
     (S.standardize_sale_date, S.STANDARDIZE_SALE_DATE_SQL, False),
     (S.address_fill_candidates, S.ADDRESS_FILL_CANDIDATES_SQL, False),
     (S.fill_property_address, S.FILL_PROPERTY_ADDRESS_SQL, False),
