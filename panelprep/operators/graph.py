@@ -44,7 +44,14 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return spokes.unionByName(centre).distinct()
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_rounds: int = 64) -> DataFrame:
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node points at one other node only, and none of those points further."""
+    split = edges.groupBy("a").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("a")
+    chained = edges.select("a").join(edges.select(F.col("b").alias("a")), "a", "left_semi")
+    return split.unionByName(chained).isEmpty()
+
+
+def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     `edges` has columns `src` and `dst` of one orderable type; `nodes` (column
@@ -55,13 +62,8 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_r
     e = (edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
          .select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b")).distinct())
     e = e.checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while not _all_stars(e):
         e = _small_star(_large_star(e)).checkpoint(eager=True)
-        # Done when every component is a star: no edge points at a node that itself points further.
-        if e.join(e.select(F.col("a").alias("b")).distinct(), "b", "left_semi").limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     labelled = e.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         e.select(F.col("b").alias("node"), F.col("b").alias("component"))).distinct()
     if nodes is not None:
