@@ -68,8 +68,11 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Passages of fifty words or more that an earlier document has too."""
-    return repeated_passages.repeated_passages(_table(spark, tables_dir, "documents"))
+    """Documents with passages of fifty words or more that earlier documents have too: which documents, and where."""
+    found = repeated_passages.repeated_passages(_table(spark, tables_dir, "documents"))
+    return found.groupBy("doc_id").agg(
+        F.sort_array(F.collect_set("first_doc_id")).alias("first_doc_ids"),
+        F.sort_array(F.collect_set(F.struct("first_word", "n_words"))).alias("passages"))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
