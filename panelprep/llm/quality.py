@@ -35,7 +35,7 @@ for _number, _bytes in enumerate((range(65, 91), range(48, 58), b".,;:!?'\"-()",
 
 def statistics(texts: pa.Array) -> np.ndarray:
     """A row of transformed statistics for each text; not-a-number for texts without words."""
-    octets = texts.fill_null("").cast(pa.large_binary())
+    texts = octets = texts.fill_null("").cast(pa.large_binary())
     data = np.frombuffer(octets.buffers()[2] or b"", "u1")
     bounds = np.frombuffer(octets.buffers()[1], "i8")[octets.offset:octets.offset + len(octets) + 1]
     out = np.full((len(texts), len(STATISTICS)), np.nan)

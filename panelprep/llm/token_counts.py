@@ -29,7 +29,7 @@ def tokenizer_version(path: str) -> str:
 
 def _length_column(text: str, tokenizer: str) -> Column:
     def count(texts: pa.Array) -> pa.Array:
-        return pa.array([len(encoder(tokenizer).encode(t)) // 4 for t in texts.to_pylist()], pa.int64())
+        return pa.array([len(encoder(tokenizer).encode(t.as_py())) // 4 for t in texts], pa.int64())
 
     share_package()
     return F.arrow_udf(count, T.LongType())(text)

@@ -55,7 +55,7 @@ def unpack_ranks(control: bytes, data: bytes, n: int) -> np.ndarray:
 def _encoded(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """doc_id and its ids with the end id, as 32-bit numbers in a byte string."""
     def encode(texts: pa.Array) -> pa.Array:
-        return pa.array([encoder(tokenizer).encode(t) + pack([end_id]) for t in texts.to_pylist()], pa.binary())
+        return pa.array([encoder(tokenizer).encode(t.as_py()) + pack([end_id]) for t in texts], pa.binary())
 
     share_package()
     return docs.select("doc_id", F.arrow_udf(encode, T.BinaryType())("text").alias("ids"))

@@ -34,8 +34,8 @@ SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SPLIT_ONLY = "\x1c\x1d\x1e\x1f"
 #: How byte-level tokenizers cut a text into words when their file names no pattern.
 BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Pieces remembered by one Python worker, about 200 bytes each, and the longest piece worth it.
-MEMORY, LONGEST = 600_000, 48
+#: Pieces that a Python worker remembers, about 130 bytes each, and the longest piece worth it.
+MEMORY, LONGEST = 80_000, 48
 
 
 def byte_letters() -> list[str]:
@@ -56,15 +56,19 @@ def pack(ids: list[int]) -> bytes:
 
 
 class _Memory(dict):
-    """Remembers what `make` returned for short keys."""
+    """Remembers what `make` returned for short keys met lately: at least the last MEMORY, at most twice as many."""
 
     def __init__(self, make):
         self.make = make
+        self.older = {}
 
     def __missing__(self, key):
-        value = self.make(key)
+        value = self.older.get(key)
+        if value is None:
+            value = self.make(key)
         if len(key) <= LONGEST:
             if len(self) >= MEMORY:
+                self.older = dict(self)
                 self.clear()
             self[key] = value
         return value
@@ -156,7 +160,7 @@ def encode_column(text: str, tokenizer: str) -> Column:
     """Token ids of a text column as array<int>; a null text has none."""
 
     def encode(texts: pa.Array) -> pa.Array:
-        return id_lists([encoder(tokenizer).encode(t) for t in texts.to_pylist()])
+        return id_lists([encoder(tokenizer).encode(t.as_py()) for t in texts])
 
     share_package()
     return F.arrow_udf(encode, T.ArrayType(T.IntegerType()))(text)

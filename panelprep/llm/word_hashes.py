@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes handled at once, beyond which only a single longer text goes.
-CHUNK = 1 << 20
+CHUNK = 1 << 18
 BASE = 0x9E3779B97F4A7C15
 LOWER = np.arange(256, dtype="u8")
 LOWER[65:91] += 32
@@ -51,14 +51,14 @@ class Words:
 
 def words(texts: pa.Array) -> Iterator[Words]:
     """The words of a batch of texts, chunk by chunk; null texts have none."""
-    texts = texts.fill_null("").cast(pa.large_binary())
+    texts = texts if pa.types.is_large_binary(texts.type) else texts.fill_null("").cast(pa.large_binary())
     bounds = np.frombuffer(texts.buffers()[1], "i8")[texts.offset:texts.offset + len(texts) + 1]
     octets = np.frombuffer(texts.buffers()[2] or b"", "u1")
     first = 0
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + CHUNK, "right")) - 1)
         part, at = octets[bounds[first]:bounds[last]], bounds[first:last + 1] - bounds[first]
-        size = 1 << max(20, len(part).bit_length())
+        size = 1 << max(18, len(part).bit_length())
         powers, inverses = _powers(size)
         inside = np.zeros(len(part) + 2, bool)
         inside[1:-1] = IS_WORD[part]
