@@ -1,7 +1,7 @@
 """Learned models over the sales register, trained and applied as Spark ML pipelines.
 
 Features are built with DataFrame expressions (missing values become a
-sentinel plus an indicator, text classes are indexed), and the models are
+sentinel plus an indicator, text classes their average label), and the models are
 trees, which Spark trains with distributed histogram aggregation, so training
 scales with the cluster rather than one machine.
 """
@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from panelprep.functions.expressions import address_city
 from panelprep.operators.groups import exact_median
+from panelprep.sources.tables import ensure_checkpoint_dir
 
 NUMERIC_ATTRIBUTES = (
     "acreage", "land_value", "building_value", "total_value", "year_built", "bedrooms", "full_bath", "half_bath",
@@ -47,15 +48,37 @@ def sale_features(df: DataFrame, with_price: bool = False) -> DataFrame:
     return out.withColumn("tax_district", F.coalesce("tax_district", F.lit("UNKNOWN")))
 
 
-def _feature_stages(with_price: bool) -> list:
+@dataclass
+class CategoryMeans:
+    """The average label of each category value among the training rows, drawn towards the overall average if rare."""
+
+    tables: dict[str, DataFrame]
+    overall: float
+
+    def add_to(self, rows: DataFrame) -> DataFrame:
+        """Add a column m_<category> for each category; values not seen in training get the overall average."""
+        for c, means in self.tables.items():
+            rows = rows.join(means, c, "left").withColumn(f"m_{c}", F.coalesce(f"m_{c}", F.lit(self.overall)))
+        return rows
+
+
+def category_means(data: DataFrame, label: str = "label", weight: float = 100.0) -> CategoryMeans:
+    """Learn the averages of `label`; `weight` is the number of rows at which a value counts as much as the overall average.
+
+    The tables stay DataFrames and are joined to rows, so any number of values will do.
+    """
+    overall = data.agg(F.coalesce(F.avg(label), F.lit(0.0))).first()[0]
+    means = {c: data.groupBy(c).agg(((F.sum(label) + overall * weight) / (F.count(label) + weight)).alias(f"m_{c}")).checkpoint()
+             for c in CATEGORIES}
+    return CategoryMeans(means, overall)
+
+
+def _assembler(with_price: bool) -> VectorAssembler:
     numeric = [f"f_{c}" for c in NUMERIC_ATTRIBUTES] + [f"f_{c}_missing" for c in NUMERIC_ATTRIBUTES]
     numeric += ["f_year", "f_month", "f_has_unit", "f_address_missing", "f_owner_missing"]
     if with_price:
         numeric.append("f_log_price")
-    indexer = StringIndexer(inputCols=list(CATEGORIES), outputCols=[f"i_{c}" for c in CATEGORIES],
-                            handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=[f"i_{c}" for c in CATEGORIES] + numeric, outputCol="features")
-    return [indexer, assembler]
+    return VectorAssembler(inputCols=[f"m_{c}" for c in CATEGORIES] + numeric, outputCol="features")
 
 
 @dataclass
@@ -72,6 +95,7 @@ class SegmentMedianModel:
     """
 
     pipeline: PipelineModel
+    categories: CategoryMeans
     class_medians: DataFrame
     overall_median: float
     leaf_shifts: DataFrame
@@ -81,27 +105,30 @@ def fit_price_model(
     train: DataFrame, max_depth: int = 4, min_leaf_share: float = 0.002, min_info_gain: float = 0.005,
     seed: int = 7,
 ) -> SegmentMedianModel:
+    ensure_checkpoint_dir(train.sparkSession)
     data = sale_features(train)
-    class_medians = exact_median(data, ["land_use"], "sale_price", "class_median").cache()
+    class_medians = exact_median(data, ["land_use"], "sale_price", "class_median").checkpoint()
     overall = exact_median(data.withColumn("_all", F.lit(0)), ["_all"], "sale_price", "m").first()["m"]
     data = (data.join(class_medians, "land_use")
             .withColumn("label", F.log(F.col("sale_price") / F.col("class_median"))))
+    categories = category_means(data)
+    data = categories.add_to(data)
     min_leaf = max(50, int(data.count() * min_leaf_share))
     tree = DecisionTreeRegressor(featuresCol="features", labelCol="label", maxDepth=max_depth,
-                                 minInstancesPerNode=min_leaf, minInfoGain=min_info_gain, maxBins=128,
+                                 minInstancesPerNode=min_leaf, minInfoGain=min_info_gain,
                                  leafCol="leaf", seed=seed)
-    pipeline = Pipeline(stages=_feature_stages(False) + [tree]).fit(data)
+    pipeline = Pipeline(stages=[_assembler(False), tree]).fit(data)
     if pipeline.stages[-1].numNodes <= 1:
         shifts = data.select(F.lit(0.0).alias("leaf"), F.lit(0.0).alias("shift")).limit(1)
     else:
         leaves = pipeline.transform(data).select("leaf", "label")
         shifts = exact_median(leaves, ["leaf"], "label", "shift")
-    return SegmentMedianModel(pipeline, class_medians, overall, shifts.cache())
+    return SegmentMedianModel(pipeline, categories, class_medians, overall, shifts.checkpoint())
 
 
 def predict_price(model: SegmentMedianModel, rows: DataFrame) -> DataFrame:
     """unique_id and predicted_price, a positive finite price."""
-    scored = model.pipeline.transform(sale_features(rows)).select("unique_id", "land_use", "leaf")
+    scored = model.pipeline.transform(model.categories.add_to(sale_features(rows))).select("unique_id", "land_use", "leaf")
     base = F.coalesce(F.col("class_median"), F.lit(model.overall_median))
     price = base * F.exp(F.coalesce(F.col("shift"), F.lit(0.0)))
     # The leaf table has at most 2**max_depth rows; the class table is left to the planner.
@@ -116,23 +143,34 @@ def vacant_label(col: str = "sold_as_vacant"):
     return F.when(v.isin("Y", "YES"), F.lit(1.0)).when(v.isin("N", "NO"), F.lit(0.0))
 
 
+@dataclass
+class VacantModel:
+    """A classification tree and the category averages it reads."""
+
+    pipeline: PipelineModel
+    categories: CategoryMeans
+
+
 def fit_vacant_model(
     train: DataFrame, max_depth: int = 4, min_leaf_share: float = 0.002, seed: int = 7,
-) -> PipelineModel:
+) -> VacantModel:
     """A classification tree whose leaves give the share of vacant-land sales among their training sales.
 
     Large leaves keep the tree from fitting noise in the flag: a split must
     hold a few percent of the training sales on each side.
     """
+    ensure_checkpoint_dir(train.sparkSession)
     data = sale_features(train, with_price=True).withColumn("label", vacant_label())
+    categories = category_means(data)
+    data = categories.add_to(data)
     min_leaf = max(50, int(data.count() * min_leaf_share))
     tree = DecisionTreeClassifier(featuresCol="features", labelCol="label", maxDepth=max_depth,
-                                  minInstancesPerNode=min_leaf, maxBins=128, seed=seed)
-    return Pipeline(stages=_feature_stages(True) + [tree]).fit(data)
+                                  minInstancesPerNode=min_leaf, seed=seed)
+    return VacantModel(Pipeline(stages=[_assembler(True), tree]).fit(data), categories)
 
 
-def predict_vacant(model: PipelineModel, rows: DataFrame) -> DataFrame:
+def predict_vacant(model: VacantModel, rows: DataFrame) -> DataFrame:
     """unique_id, p_vacant in [0, 1] and predicted_vacant (p_vacant >= 0.5)."""
-    scored = model.transform(sale_features(rows, with_price=True))
+    scored = model.pipeline.transform(model.categories.add_to(sale_features(rows, with_price=True)))
     p = vector_to_array("probability")[1]
     return scored.select("unique_id", p.alias("p_vacant"), (p >= 0.5).alias("predicted_vacant"))

@@ -20,7 +20,7 @@ from panelprep.operators.current import current_reports, latest_per_key
 from panelprep.operators.panel import running_coverage as coverage_rows
 from panelprep.plans.panel_reports import CURRENT_CASES_SQL, current_cases
 from panelprep.sources import tables
-from panelprep.sources.feeds import read_vaccination_reports
+from panelprep.sources.feeds import CASE_REPORTS, VACCINATION_REPORTS, read_vaccination_reports, table_path
 
 
 def current_vaccinations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,11 +117,27 @@ SELECT *, CAST(running_total AS DOUBLE) / NULLIF(CAST(population AS DOUBLE), 0)
 FROM staged"""
 
 
+# Spark SQL of the view: the running totals over the current reports of both feeds.
+RUNNING_TOTALS_VIEW = """
+WITH cases AS (
+  SELECT continent, rtrim(location) AS location, date, population,
+         row_number() OVER (PARTITION BY rtrim(location), date ORDER BY reported_at DESC, report_id DESC) AS pick
+  FROM parquet.`{cases}`
+), vaccinations AS (
+  SELECT rtrim(location) AS location, date, new_vaccinations,
+         row_number() OVER (PARTITION BY rtrim(location), date ORDER BY reported_at DESC, report_id DESC) AS pick
+  FROM parquet.`{vaccinations}`
+)
+SELECT c.continent, c.location, c.date, c.population, v.new_vaccinations,
+       sum(CAST(v.new_vaccinations AS DOUBLE)) OVER (PARTITION BY c.location ORDER BY c.date) AS running_total
+FROM cases c JOIN vaccinations v ON c.location = v.location AND c.date = v.date
+WHERE c.pick = 1 AND v.pick = 1 AND c.continent IS NOT NULL"""
+
+
 def coverage_view(spark: SparkSession, tables_dir: str, name: str = "percent_population_vaccinated_view") -> DataFrame:
     """Publish the running totals as a named view (no percentage column) and read it back."""
-    rows = coverage_rows(
-        current_cases(spark, tables_dir), current_vaccinations(spark, tables_dir), with_percent=False)
-    return tables.publish_view(rows, name)
+    return tables.publish_view(spark, name, RUNNING_TOTALS_VIEW.format(
+        cases=table_path(tables_dir, CASE_REPORTS), vaccinations=table_path(tables_dir, VACCINATION_REPORTS)))
 
 
 COVERAGE_VIEW_SQL = f"""{RUNNING_TOTALS_SQL}

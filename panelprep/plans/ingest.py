@@ -36,29 +36,35 @@ RULES = {
 }
 
 
-def write_quarantine(spark: SparkSession, raw: DataFrame, feed: str, path: str | None = None) -> DataFrame:
-    """Write the failing rows of a feed with their reason, replacing an earlier quarantine."""
-    path = path or tables.output_path(spark, "quarantine", feed)
+def source_path(spark: SparkSession, kind: str, tables_dir: str, feed: str) -> str:
+    """Where a job keeps its output for one source of a feed; other jobs and sources have paths of their own."""
+    return tables.output_path(spark, kind, f"{feed}_{tables.source_tag(table_path(tables_dir, feed))}")
+
+
+def write_quarantine(spark: SparkSession, raw: DataFrame, feed: str, path: str) -> DataFrame:
+    """Write the failing rows of a feed with their reason, replacing an earlier quarantine at `path`."""
     return tables.write_and_read(spark, validation.quarantined(raw, RULES[feed]()), path)
 
 
 def load_current_panel(spark: SparkSession, tables_dir: str, feed: str, out_path: str | None = None) -> DataFrame:
     """Validate a report feed, quarantine bad rows, and write its current rows per location and day."""
     raw = read_table(spark, tables_dir, feed)
-    write_quarantine(spark, raw, feed)
+    write_quarantine(spark, raw, feed, source_path(spark, "quarantine", tables_dir, feed))
     current = current_reports(validation.valid_rows(raw, RULES[feed]()))
-    out_path = out_path or tables.output_path(spark, "tables", f"{feed}_current")
+    out_path = out_path or source_path(spark, "current", tables_dir, feed)
     return tables.write_and_read(spark, current.select(*raw.columns), out_path)
 
 
 def case_report_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of the raw case feed failing validation, each with the first failing reason."""
-    return write_quarantine(spark, read_table(spark, tables_dir, CASE_REPORTS), CASE_REPORTS)
+    path = source_path(spark, "quarantine_reports", tables_dir, CASE_REPORTS)
+    return write_quarantine(spark, read_table(spark, tables_dir, CASE_REPORTS), CASE_REPORTS, path)
 
 
 def vaccination_report_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of the raw vaccination feed failing validation, each with the first failing reason."""
-    return write_quarantine(spark, read_table(spark, tables_dir, VACCINATION_REPORTS), VACCINATION_REPORTS)
+    path = source_path(spark, "quarantine_reports", tables_dir, VACCINATION_REPORTS)
+    return write_quarantine(spark, read_table(spark, tables_dir, VACCINATION_REPORTS), VACCINATION_REPORTS, path)
 
 
 def ingest_case_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,7 +104,7 @@ def read_sales_table(spark: SparkSession, table: str) -> DataFrame:
 def ingest_property_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the register with its schema, quarantine bad rows and merge it into the sales table."""
     raw = read_table(spark, tables_dir, PROPERTY_SALES)
-    write_quarantine(spark, raw, PROPERTY_SALES)
+    write_quarantine(spark, raw, PROPERTY_SALES, source_path(spark, "quarantine", tables_dir, PROPERTY_SALES))
     table = sales_table_path(spark, tables_dir)
     merge_sales_batch(spark, raw, table)
     return read_sales_table(spark, table).select(*raw.columns)

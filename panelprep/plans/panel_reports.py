@@ -10,6 +10,8 @@ The tests run both and compare them.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -223,16 +225,17 @@ FROM latest GROUP BY continent"""
 
 def cases_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New cases and deaths per location, per continent and overall, in one result."""
-    df = known_cases(spark, tables_dir).rollup("continent", "location").agg(
-        F.grouping_id().alias("_level"),
-        F.sum("new_cases").alias("new_cases"),
-        F.sum("new_deaths").alias("new_deaths"),
-        F.count(F.lit(1)).alias("rows"),
-    )
-    level = (F.when(F.col("_level") == 0, F.lit("location"))
-             .when(F.col("_level") == 1, F.lit("continent"))
-             .otherwise(F.lit("all")))
-    return df.select(level.alias("level"), "continent", "location", "new_cases", "new_deaths", "rows")
+    by_location = known_cases(spark, tables_dir).groupBy("continent", "location").agg(
+        F.sum("new_cases").alias("new_cases"), F.sum("new_deaths").alias("new_deaths"), F.count(F.lit(1)).alias("rows"))
+    sums = [F.sum("new_cases").alias("new_cases"), F.sum("new_deaths").alias("new_deaths"),
+            F.coalesce(F.sum("rows"), F.lit(0)).alias("rows")]
+    none = F.lit(None).cast("string")
+    by_continent = by_location.groupBy("continent").agg(*sums).withColumn("location", none)
+    # Without groups, the overall row exists even if there are no cases.
+    overall = by_location.agg(*sums).withColumns({"continent": none, "location": none})
+    return reduce(DataFrame.unionByName, [
+        rows.select(F.lit(level).alias("level"), "continent", "location", "new_cases", "new_deaths", "rows")
+        for level, rows in (("location", by_location), ("continent", by_continent), ("all", overall))])
 
 
 CASES_ROLLUP_SQL = f"""WITH {CURRENT_CASES_SQL},

@@ -165,13 +165,13 @@ def cleaned_sales(spark: SparkSession, tables_dir: str, dedupe: bool = False) ->
 
 def clean_sales_records(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Run the whole cleaning job and write the cleaned sales table, replacing an earlier one."""
-    out_path = out_path or tables.output_path(spark, "tables", "clean_sales")
+    out_path = out_path or tables.output_path(spark, "tables", f"clean_sales_{tables.source_tag(tables_dir)}")
     return tables.write_and_read(spark, cleaned_sales(spark, tables_dir), out_path)
 
 
 def clean_sales_records_deduped(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """The cleaning job with duplicate sales removed before the split and drop steps."""
-    out_path = out_path or tables.output_path(spark, "tables", "clean_sales_deduped")
+    out_path = out_path or tables.output_path(spark, "tables", f"clean_sales_deduped_{tables.source_tag(tables_dir)}")
     return tables.write_and_read(spark, cleaned_sales(spark, tables_dir, dedupe=True), out_path)
 
 
@@ -429,3 +429,54 @@ SELECT m.city, m.month_start, m.sales, m.median_price,
         WHERE b.city = m.city AND b.month_start > m.month_start - INTERVAL 12 MONTH
           AND b.month_start <= m.month_start) AS trailing_12m_median
 FROM m"""
+
+
+def owner_holdings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parcels, recorded sales and total assessed value per owner name; sales without an owner name are left out.
+
+    A parcel counts once, with its latest known assessed value on a row of that owner.
+    """
+    sales = read_property_sales(spark, tables_dir).where("owner_name IS NOT NULL")
+    latest = F.max(F.when(F.col("total_value").isNotNull(), F.struct("sale_date", "unique_id", "total_value")))
+    by_parcel = sales.groupBy("owner_name", "parcel_id").agg(
+        F.count(F.lit(1)).alias("sales"), latest["total_value"].alias("value"))
+    return by_parcel.groupBy("owner_name").agg(
+        F.count(F.lit(1)).alias("parcels"), F.sum("sales").alias("sales"), F.sum("value").alias("total_assessed_value"))
+
+
+OWNER_HOLDINGS_SQL = """WITH parcels AS (
+  SELECT owner_name, parcel_id, count(*) AS sales,
+         first(total_value ORDER BY sale_date DESC, unique_id DESC) FILTER (WHERE total_value IS NOT NULL) AS value
+  FROM property_sales WHERE owner_name IS NOT NULL GROUP BY owner_name, parcel_id
+)
+SELECT owner_name, count(*) AS parcels, CAST(sum(sales) AS BIGINT) AS sales,
+       CAST(sum(value) AS BIGINT) AS total_assessed_value
+FROM parcels GROUP BY owner_name"""
+
+
+def absentee_owner_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of sales per property city whose owner's address is elsewhere, whatever the letter case and spacing.
+
+    Sales without both addresses, or with one too short to name a street and a city, are left out.
+    """
+    def parts(address: str):
+        return F.transform(F.split(F.upper(address), ","), lambda part: F.trim(F.regexp_replace(part, " +", " ")))
+
+    split = read_property_sales(spark, tables_dir).select(
+        parts("property_address").alias("home"), parts("owner_address").alias("owner"))
+    known = split.where((F.size("home") >= 2) & (F.size("owner") >= 3) & (F.element_at("home", -1) != ""))
+    absent = (F.col("home")[0] != F.col("owner")[0]) | (F.element_at("home", -1) != F.element_at("owner", -2))
+    return (known.groupBy(F.element_at("home", -1).alias("city"))
+            .agg(F.count(F.lit(1)).alias("sales"), F.count_if(absent).alias("absentee_sales"))
+            .withColumn("absentee_share", F.col("absentee_sales") / F.col("sales")))
+
+
+ABSENTEE_OWNER_SHARE_SQL = """WITH split AS (
+  SELECT [trim(regexp_replace(x, ' +', ' ', 'g')) FOR x IN string_split(upper(property_address), ',')] AS home,
+         [trim(regexp_replace(x, ' +', ' ', 'g')) FOR x IN string_split(upper(owner_address), ',')] AS owner
+  FROM property_sales WHERE property_address IS NOT NULL AND owner_address IS NOT NULL
+)
+SELECT home[-1] AS city, count(*) AS sales,
+       count(*) FILTER (WHERE home[1] <> owner[1] OR home[-1] <> owner[-2]) AS absentee_sales,
+       count(*) FILTER (WHERE home[1] <> owner[1] OR home[-1] <> owner[-2]) / count(*) AS absentee_share
+FROM split WHERE len(home) >= 2 AND len(owner) >= 3 AND home[-1] <> '' GROUP BY home[-1]"""

@@ -8,7 +8,6 @@ loudly at the scan instead of deep inside a report.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -92,14 +91,16 @@ def read_property_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, PROPERTY_SALES)
 
 
-def stream_source_path(path: str) -> str:
+def stream_source_path(spark: SparkSession, path: str) -> str:
     """Path a file stream can watch: the folder itself, or a glob naming one file.
 
     The streaming file source lists a folder for new files; a table that is a
     single Parquet file is watched through a glob that matches exactly it.
     """
-    if "://" not in path and os.path.isfile(path):
-        head, tail = os.path.split(path)
+    file = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if system.exists(file) and system.getFileStatus(file).isFile():
+        head, _, tail = path.rpartition("/")
         return f"{head}/{tail[:-1]}[{tail[-1]}]"
     return path
 
@@ -109,4 +110,4 @@ def read_table_stream(spark: SparkSession, path: str, name: str, max_files_per_t
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(stream_source_path(path))
+    return reader.parquet(stream_source_path(spark, path))

@@ -116,13 +116,14 @@ def stage_table(spark: SparkSession, df: DataFrame, name: str, ddl: str, locatio
 
 # --- views -----------------------------------------------------------------
 
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Name a query as a view, replacing an earlier one; it stores no rows.
+def publish_view(spark: SparkSession, name: str, query: str) -> DataFrame:
+    """Create a catalog view from SQL text, replacing an earlier one, and read it back; it stores no rows.
 
-    Reading the view runs the query again over the current inputs.
+    The query names its input files by path, so each read lists them anew and
+    includes files that arrived since.  The view lasts as long as the catalog.
     """
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+    return spark.table(name)
 
 
 # --- keyed tables ----------------------------------------------------------

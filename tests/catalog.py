@@ -75,6 +75,8 @@ JOBS_WITH_SQL = [
     (P.deaths_per_million_by_continent, P.DEATHS_PER_MILLION_BY_CONTINENT_SQL, False),
     (C.vaccination_pace, C.VACCINATION_PACE_SQL, False),
     (S.sale_price_trend_by_city, S.SALE_PRICE_TREND_BY_CITY_SQL, False),
+    (S.owner_holdings, S.OWNER_HOLDINGS_SQL, False),
+    (S.absentee_owner_share, S.ABSENTEE_OWNER_SHARE_SQL, False),
     (N.duplicate_sale_clusters, N.DUPLICATE_SALE_CLUSTERS_SQL, False),
     (N.ownership_groups, N.OWNERSHIP_GROUPS_SQL, False),
 ]

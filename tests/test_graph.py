@@ -48,3 +48,18 @@ def test_long_chain_and_star_with_string_nodes(spark):
     node_df = spark.createDataFrame([(n,) for n in nodes], "node string")
     got = {r.node: r.component for r in connected_components(df, node_df).collect()}
     assert got == _union_find(nodes, edges)
+
+
+def test_node_between_two_smaller_ones(spark):
+    edges = [(4, 1), (4, 3), (5, 3), (5, 2)]
+    got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "src long, dst long")).collect()}
+    assert got == dict.fromkeys(range(1, 6), 1)
+
+
+@pytest.mark.parametrize("seed", range(8))
+def test_small_random_graphs_one_at_a_time(spark, seed):
+    rnd = random.Random(seed)
+    edges = [tuple(rnd.sample(range(1, 8), 2)) for _ in range(6)]
+    nodes = sorted({n for e in edges for n in e})
+    got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "src long, dst long")).collect()}
+    assert got == _union_find(nodes, edges)

@@ -41,3 +41,12 @@ def test_vacant_classifier_matches_majority_baseline(spark, tables_dir):
     r = test.agg(F.avg((F.col("predicted_vacant") == F.col("y")).cast("double")).alias("model"),
                  F.avg((F.col("maj") == F.col("y")).cast("double")).alias("base")).first()
     assert r.model >= r.base - 0.01
+
+
+def test_models_take_any_number_of_cities(spark, tables_dir, scratch):
+    city = F.concat(F.lit("1 MAIN ST, CITY "), F.pmod("unique_id", F.lit(300)).cast("string"))
+    many = f"{scratch}/many_cities"
+    read_property_sales(spark, tables_dir).withColumn("property_address", city).write.parquet(f"{many}/property_sales.parquet")
+    expected = read_property_sales(spark, many).where(F.year("sale_date") == 2019).count()
+    assert sales_models.sale_price_model(spark, many).count() == expected
+    assert sales_models.vacant_land_classifier(spark, many).count() == expected
