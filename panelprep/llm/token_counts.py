@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelprep.llm.tokens import encoder
+from panelprep.llm.tokens import encode_all
 from panelprep.llm.workers import share_package
 from panelprep.sources.tables import try_read
 
@@ -29,7 +29,7 @@ def tokenizer_version(path: str) -> str:
 
 def _length_column(text: str, tokenizer: str) -> Column:
     def count(texts: pa.Array) -> pa.Array:
-        return pa.array([len(encoder(tokenizer).encode(t.as_py())) // 4 for t in texts], pa.int64())
+        return pa.array([len(ids) // 4 for ids in encode_all(texts, tokenizer)], pa.int64())
 
     share_package()
     return F.arrow_udf(count, T.LongType())(text)
@@ -56,7 +56,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, limit: int = 512)
     to_encode = texts.join(m, F.col("doc_id").eqNullSafe(F.col("one_id")) & (F.col("digest") == F.col("one_digest")),
                            "left_semi")
     (to_encode.select("digest", F.lit(version).alias("tokenizer"), _length_column("text", tokenizer).alias("n_tokens"))
-     .write.mode("append").parquet(cache))
+     .dropDuplicates(["digest"]).write.mode("append").parquet(cache))
 
     # Repeated rows, or a run that was broken off and repeated, may have stored a text twice.
     counts = (spark.read.parquet(cache).where(F.col("tokenizer") == version)

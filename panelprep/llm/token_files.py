@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelprep.llm.storage import stored
-from panelprep.llm.tokens import encoder, pack
+from panelprep.llm.tokens import encode_all, pack
 from panelprep.llm.workers import share_package
 
 #: Byte counts (1 to 4) of the four ranks that each control byte describes.
@@ -55,7 +55,7 @@ def unpack_ranks(control: bytes, data: bytes, n: int) -> np.ndarray:
 def _encoded(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """doc_id and its ids with the end id, as 32-bit numbers in a byte string."""
     def encode(texts: pa.Array) -> pa.Array:
-        return pa.array([encoder(tokenizer).encode(t.as_py()) + pack([end_id]) for t in texts], pa.binary())
+        return pa.array([ids + pack([end_id]) for ids in encode_all(texts, tokenizer)], pa.binary())
 
     share_package()
     return docs.select("doc_id", F.arrow_udf(encode, T.BinaryType())("text").alias("ids"))

@@ -35,7 +35,7 @@ SPLIT_ONLY = "\x1c\x1d\x1e\x1f"
 #: How byte-level tokenizers cut a text into words when their file names no pattern.
 BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Pieces that a Python worker remembers, about 130 bytes each, and the longest piece worth it.
-MEMORY, LONGEST = 80_000, 48
+MEMORY, LONGEST = 150_000, 48
 
 
 def byte_letters() -> list[str]:
@@ -150,6 +150,17 @@ def encoder(path: str) -> BoundaryEncoder:
     return BoundaryEncoder(path)
 
 
+def encode_all(texts: pa.Array, tokenizer: str) -> list[bytes]:
+    """Ids of a batch of texts.  What was remembered goes afterwards, so idle workers hold little memory."""
+    one = encoder(tokenizer)
+    encoded = [one.encode(t.as_py()) for t in texts]
+    for memory in (one.known_pieces, one.known_words):
+        memory.clear()
+        memory.older = {}
+    pa.default_memory_pool().release_unused()
+    return encoded
+
+
 def id_lists(encoded: list[bytes]) -> pa.Array:
     """Encoded texts as an Arrow array of integer lists."""
     ends = np.cumsum([0, *(len(ids) // 4 for ids in encoded)]).astype("i4")
@@ -160,7 +171,7 @@ def encode_column(text: str, tokenizer: str) -> Column:
     """Token ids of a text column as array<int>; a null text has none."""
 
     def encode(texts: pa.Array) -> pa.Array:
-        return id_lists([encoder(tokenizer).encode(t.as_py()) for t in texts])
+        return id_lists(encode_all(texts, tokenizer))
 
     share_package()
     return F.arrow_udf(encode, T.ArrayType(T.IntegerType()))(text)
