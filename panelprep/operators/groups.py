@@ -3,7 +3,7 @@
 A window partitioned by a group key sends every row of a group to one task.  If
 one parcel, deed or copy group holds a large share of all rows, that task holds
 that share of the data.  The helpers here split each group into contiguous
-ranges of its ordering value ("buckets"), sized from the group's own row count,
+ranges of its ordering value ("buckets"), limited by the group's own quantiles,
 do the window work inside each (group, bucket), and stitch the buckets together
 through a small per-bucket table:
 
@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_CHUNK = 1_000_000
+#: Parts into which larger groups are cut.
+BUCKETS = 256
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -46,29 +48,25 @@ def seconds_of(ts: str | Column) -> Column:
 
 def bucket_groups(
     df: DataFrame, keys: Sequence[str], order_value: Column, chunk: int = DEFAULT_CHUNK,
-    keep_size: str | None = None, min_group_size: int = 1, weight: str | None = None,
+    keep_size: str | None = None, min_group_size: int = 1,
 ) -> DataFrame:
-    """Add `_bucket`: a range of `order_value` within the group holding about `chunk` rows.
+    """Add `_bucket`: a range of `order_value` within the group, one for groups of up to `chunk` rows.
 
-    The bucket is a non-decreasing function of the ordering value, so rows with
-    equal values share a bucket and bucket order follows row order.  Groups
-    with fewer than `min_group_size` rows are dropped.  `keep_size` keeps the
-    group's row count, or its total `weight` when one is given.
+    Limits of larger groups are quantiles, so a bucket holds about one of
+    BUCKETS parts of the group however its values are spread.  The bucket never
+    decreases with the ordering value, so rows with equal values share one and
+    bucket order follows row order.  Groups with fewer than `min_group_size` rows
+    are dropped.  `keep_size` keeps the group's row count.
     """
-    d = df.withColumn("_ov", order_value.cast("double"))
-    size = F.count(F.lit(1)) if weight is None else F.sum(weight)
-    stats = d.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_ov").alias("_lo"), F.max("_ov").alias("_hi"),
-        size.alias("_size"))
-    if min_group_size > 1:
-        stats = stats.where(F.col("_n") >= min_group_size)
-    j = null_safe_join(d, stats, keys)
-    width = F.greatest(F.lit(1.0), F.ceil((F.col("_hi") - F.col("_lo") + 1) * F.lit(chunk) / F.col("_n")))
-    bucket = F.when(F.col("_n") <= chunk, F.lit(0)).otherwise(F.floor((F.col("_ov") - F.col("_lo")) / width))
-    j = j.withColumn("_bucket", bucket.cast("long"))
-    if keep_size:
-        j = j.withColumnRenamed("_size", keep_size)
-    return j.drop(*[c for c in ("_ov", "_n", "_lo", "_hi", "_size") if c != keep_size])
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_group_size)
+    sized = null_safe_join(df.withColumn("_ov", order_value.cast("double")), sizes, keys)
+    shares = [i / BUCKETS for i in range(1, BUCKETS)]
+    limits = (sized.where(F.col("_n") > chunk).groupBy(*keys)
+              .agg(F.percentile_approx("_ov", shares, 10 * BUCKETS).alias("_limits")))
+    below = F.size(F.filter("_limits", lambda limit: limit < F.col("_ov")))
+    out = null_safe_join(sized, limits, keys, "left").withColumn(
+        "_bucket", F.when(F.col("_limits").isNull(), F.lit(0)).otherwise(below)).drop("_ov", "_limits")
+    return out.withColumnRenamed("_n", keep_size) if keep_size else out.drop("_n")
 
 
 def row_numbers_within_groups(
@@ -129,58 +127,29 @@ def previous_within_groups(
     return j.drop("_first", "_prev_last", "_bucket")
 
 
-def cumulative_within_groups(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    order_value: Column,
-    weight: str,
-    out: str,
-    chunk: int = DEFAULT_CHUNK,
-    total: str | None = None,
-) -> DataFrame:
-    """Running sum of `weight` within each group in `order` (rows up to and including this one).
-
-    With `total` the group's whole weight is kept in that column.
-    """
-    keys = list(keys)
-    b = bucket_groups(df, keys, order_value, chunk, keep_size=total, weight=weight)
-    w = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = b.withColumn("_local", F.sum(weight).over(w))
-    sums = b.groupBy(*keys, "_bucket").agg(F.sum(weight).alias("_s"))
-    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sums.select(*keys, "_bucket", F.coalesce(F.sum("_s").over(earlier), F.lit(0)).alias("_off"))
-    out_df = null_safe_join(local, offsets, keys + ["_bucket"])
-    return out_df.withColumn(out, F.col("_local") + F.col("_off")).drop("_local", "_off", "_bucket")
-
-
-def exact_median(
-    df: DataFrame, keys: Sequence[str], value: str, out: str, chunk: int = DEFAULT_CHUNK,
-    weight: str | None = None,
-) -> DataFrame:
+def exact_median(df: DataFrame, keys: Sequence[str], value: str, out: str, margin: float = 0.001) -> DataFrame:
     """Exact median of `value` per group: the middle value, or the mean of the two middle ones.
 
-    NULL values are skipped.  Equal values are first collapsed into one row
-    with a count (combined map-side, so a value repeated across a third of the
-    rows costs one row per task), then distinct values are ranked by their
-    cumulative count with ``cumulative_within_groups``.  No task holds more than
-    a bucket of one group's distinct values, unlike an in-memory percentile
-    buffer.  With `weight`, each row counts that many times.
+    NULL values are skipped.  Approximate quantiles first give a narrow range
+    around each group's middle, `margin` of its rows to either side, ten times
+    the error of the quantiles.  Rows below and above that range are only
+    counted, combined map-side like equal values within it, so a task ranks a
+    small share of a group's distinct values.
     """
-    keys = list(keys)
-    w = F.count(F.lit(1)) if weight is None else F.sum(weight)
-    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(w.alias("_w"))
-    ranked = cumulative_within_groups(counts, keys, [value], F.col(value), "_w", "_upto", chunk, total="_size")
-    lo = F.floor((F.col("_size") + 1) / 2)
-    hi = F.ceil((F.col("_size") + 1) / 2)
-    first_rank = F.col("_upto") - F.col("_w") + 1
-
-    def covers(rank: Column) -> Column:
-        return (first_rank <= rank) & (F.col("_upto") >= rank)
-
-    middle = ranked.where(covers(lo) | covers(hi))
-    v = F.col(value).cast("double")
-    low = F.max(F.when(covers(lo), v))
-    high = F.max(F.when(covers(hi), v))
+    keys, v = list(keys), F.col(value)
+    rows = df.where(v.isNotNull()).select(*keys, value)
+    ends = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], max(10_000, round(10 / margin)))
+    ranged = null_safe_join(rows, rows.groupBy(*keys).agg(ends.alias("_ends")), keys)
+    side = F.when(v < F.col("_ends")[0], -1).when(v > F.col("_ends")[1], 1).otherwise(0)
+    counts = (ranged.select(*keys, side.alias("_side"), F.when(side == 0, v.cast("double")).alias("_v"))
+              .groupBy(*keys, "_side", "_v").agg(F.count(F.lit(1)).alias("_w")))
+    group = Window.partitionBy(*keys)
+    upto = F.sum("_w").over(group.orderBy("_side", "_v").rowsBetween(Window.unboundedPreceding, 0))
+    ranked = counts.withColumns({"_upto": upto, "_size": F.sum("_w").over(group)})
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((F.col("_upto") - F.col("_w") < rank) & (F.col("_upto") >= rank), F.col("_v")))
+
+    low, high = at(F.floor((F.col("_size") + 1) / 2)), at(F.ceil((F.col("_size") + 1) / 2))
     # Interpolated as low + (high - low) / 2, the usual continuous-median formula.
-    return middle.groupBy(*keys).agg((low + (high - low) * F.lit(0.5)).alias(out))
+    return ranked.groupBy(*keys).agg((low + (high - low) * F.lit(0.5)).alias(out))

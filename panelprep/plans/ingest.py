@@ -80,34 +80,35 @@ def ingest_vaccination_reports(spark: SparkSession, tables_dir: str) -> DataFram
 LOADED_AT = "_loaded_at"
 
 
-def merge_sales_batch(spark: SparkSession, batch: DataFrame, table: str, loaded_at: int | None = None) -> list[int]:
-    """Merge one batch of register rows into the sales table by unique_id; a later load wins.
+def sales_table(path: str) -> tables.KeyedTable:
+    """Register rows by unique_id; a later load replaces a stored row."""
+    return tables.KeyedTable(path, ["unique_id"], [F.col(LOADED_AT).desc()])
 
-    Invalid rows are not merged (write them with ``write_quarantine``).  Only
-    the hash buckets of the batch's unique_ids are rewritten.
-    """
+
+def merge_sales_batch(batch: DataFrame, path: str, loaded_at: int | None = None) -> None:
+    """Add one load of register rows to the sales table at `path`, its invalid rows to the quarantine beside it."""
     loaded_at = loaded_at if loaded_at is not None else time.time_ns() // 1000
-    valid = validation.valid_rows(batch, RULES[PROPERTY_SALES]()).withColumn(LOADED_AT, F.lit(loaded_at))
-    return tables.upsert(spark, table, valid, ["unique_id"], [F.col(LOADED_AT).desc()])
+    rules = RULES[PROPERTY_SALES]()
+    rejected = validation.quarantined(batch, rules).withColumn(LOADED_AT, F.lit(loaded_at))
+    tables.add_batch(f"{path}/quarantine", rejected, loaded_at)
+    sales_table(path).add(validation.valid_rows(batch, rules).withColumn(LOADED_AT, F.lit(loaded_at)), loaded_at)
 
 
-def sales_table_path(spark: SparkSession, tables_dir: str) -> str:
-    """The durable sales table fed from one register, named after that register's location."""
-    src = table_path(tables_dir, PROPERTY_SALES)
-    return tables.output_path(spark, "tables", f"sales_v1_{tables.source_tag(src)}")
+def read_sales_table(spark: SparkSession, path: str) -> DataFrame:
+    return sales_table(path).current(spark).drop(LOADED_AT)
 
 
-def read_sales_table(spark: SparkSession, table: str) -> DataFrame:
-    return tables.read_keyed(spark, table).drop(LOADED_AT)
+def read_rejected_sales(spark: SparkSession, path: str) -> DataFrame:
+    """The invalid rows of all loads, with reason and load."""
+    return tables.read_batches(spark, f"{path}/quarantine")
 
 
 def ingest_property_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the register with its schema, quarantine bad rows and merge it into the sales table."""
     raw = read_table(spark, tables_dir, PROPERTY_SALES)
-    write_quarantine(spark, raw, PROPERTY_SALES, source_path(spark, "quarantine", tables_dir, PROPERTY_SALES))
-    table = sales_table_path(spark, tables_dir)
-    merge_sales_batch(spark, raw, table)
-    return read_sales_table(spark, table).select(*raw.columns)
+    path = source_path(spark, "sales", tables_dir, PROPERTY_SALES)
+    merge_sales_batch(raw, path)
+    return read_sales_table(spark, path).select(*raw.columns)
 
 
 # Reference SQL: quarantine reasons (first failing check) and current rows of valid reports.

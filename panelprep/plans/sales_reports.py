@@ -397,21 +397,18 @@ def sale_price_trend_by_city(spark: SparkSession, tables_dir: str, months: int =
 
     The trailing median is exact over all sales of the window, not a median of
     monthly medians: each sale is counted in the `months` windows that cover
-    its month (a fixed fan-out of per-price counts), then ranked per city and
-    window end.
+    its month (a fixed fan-out before the map-side combining), then ranked per
+    city and window end.
     """
     base = (read_property_sales(spark, tables_dir)
             .select(address_city("property_address").alias("city"),
                     F.trunc(F.to_date("sale_date"), "month").alias("month_start"), "sale_price")
             .where(F.col("city").isNotNull() & F.col("sale_price").isNotNull()))
-    # Equal prices of a city and month collapse to one weighted row; both medians start from it.
-    counts = base.groupBy("city", "month_start", "sale_price").agg(F.count(F.lit(1)).alias("_w"))
-    monthly = counts.groupBy("city", "month_start").agg(F.sum("_w").alias("sales"))
-    monthly_median = exact_median(counts, ["city", "month_start"], "sale_price", "median_price", weight="_w")
-    fanned = counts.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(months - 1)))).select(
-        "city", F.add_months("month_start", F.col("_k")).alias("month_start"), "sale_price", "_w")
-    trailing = exact_median(fanned, ["city", "month_start"], "sale_price", f"trailing_{months}m_median",
-                            weight="_w")
+    monthly = base.groupBy("city", "month_start").agg(F.count(F.lit(1)).alias("sales"))
+    monthly_median = exact_median(base, ["city", "month_start"], "sale_price", "median_price")
+    fanned = base.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(months - 1)))).select(
+        "city", F.add_months("month_start", F.col("_k")).alias("month_start"), "sale_price")
+    trailing = exact_median(fanned, ["city", "month_start"], "sale_price", f"trailing_{months}m_median")
     return (monthly.join(monthly_median, ["city", "month_start"])
             .join(trailing, ["city", "month_start"], "left")
             .select("city", "month_start", "sales", "median_price", f"trailing_{months}m_median"))

@@ -1,4 +1,4 @@
-"""Durable outputs: written tables, staging tables, named views and keyed upserts.
+"""Durable outputs: written tables, staging tables, named views and tables that grow in batches.
 
 Where outputs go.  Jobs that write take an explicit folder when the caller gives
 one; otherwise they write under the session's shared storage root, which is the
@@ -8,17 +8,18 @@ Only when neither is set, as in a bare local session, the root falls back to
 Spark's warehouse folder.  Nothing is written to a machine-local temporary
 folder.
 
-Every write replaces its target as a whole (``overwrite``) or replaces whole
-partitions of it, so re-running a job, or re-running a task after an executor
-is lost, never duplicates rows.
+A write replaces its target as a whole (``overwrite``) or adds a numbered batch
+in a folder of its own, so re-running a job, or re-running a task after an
+executor is lost, never duplicates rows.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelprep.operators.current import latest_per_key
@@ -126,9 +127,10 @@ def publish_view(spark: SparkSession, name: str, query: str) -> DataFrame:
     return spark.table(name)
 
 
-# --- keyed tables ----------------------------------------------------------
+# --- tables that grow in batches ---------------------------------------------
 
-BUCKET = "_bucket"
+#: Batches of a keyed table after which adding one also merges them.
+MERGE_AT = 50
 
 
 def try_read(spark: SparkSession, path: str) -> DataFrame | None:
@@ -141,105 +143,74 @@ def try_read(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def bucket_of(keys: list[str], n_buckets: int):
-    """Hash bucket of a key, the partition column of keyed tables."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(n_buckets)).cast("int")
-
-
-def month_bucket(col: str):
-    """Partition value of a day column: yyyymm.  Feeds mostly report recent days, so a batch touches few months."""
-    return (F.year(col) * 100 + F.month(col)).cast("int")
-
-
-def upsert(
-    spark: SparkSession,
-    path: str,
-    rows: DataFrame,
-    keys: list[str],
-    order: list,
-    bucket_keys: list[str] | None = None,
-    n_buckets: int = 64,
-    bucket=None,
-    touched: list[int] | None = None,
-) -> list[int]:
-    """Merge `rows` into the keyed table at `path`; per key the first row under `order` wins.
-
-    The table is partitioned by `bucket`, a function of the key columns (by
-    default a hash bucket of `bucket_keys`, or of the key).  Only partitions
-    that receive rows are read and rewritten, with dynamic partition overwrite,
-    so a merge costs the size of the touched partitions, not of the table.
-    When stored rows are merged, the result is checkpointed to the shared
-    checkpoint folder before it replaces them, which cuts the lineage to the
-    files being replaced.  Because the winner is chosen by `order` alone,
-    applying the same rows again, or in another order, gives the same table:
-    a replayed micro-batch cannot double-count.  Returns the touched partitions;
-    a caller that already knows them (from the keys alone) passes `touched`,
-    which spares computing `rows` once just to list them.
+def _complete_folders(spark: SparkSession, path: str, kind: str) -> dict[int, str]:
+    """Folder of each completely written batch (or merge) at `path`, by its number."""
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{kind}-*/_SUCCESS")
+    system = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folders = [mark.getPath().getParent() for mark in system.globStatus(marks) or []]
+    return {int(f.getName().split("-")[1]): f.toString() for f in folders}
+
+
+def _write_folder(rows: DataFrame, path: str, kind: str, number: int) -> None:
+    rows.write.parquet(f"{path}/{kind}-{number}-{uuid.uuid4().hex}")
+
+
+def add_batch(path: str, rows: DataFrame, number: int) -> None:
+    """Write a batch of rows to a folder of its own, unless the batch of that number is complete already.
+
+    Nothing that was written before is touched.  What a broken-off write left
+    behind is never read, so repeating the batch after a failure is enough.
     """
-    if bucket is None:
-        bucket = bucket_of(bucket_keys or keys, n_buckets)
-    incoming = rows.withColumn(BUCKET, bucket)
-    # One small integer per touched partition reaches the driver; they drive partition pruning.  Only
-    # the key columns are read for this, so recomputing `rows` for the merge costs less than caching it.
-    if touched is None:
-        touched = sorted(r[0] for r in incoming.select(BUCKET).distinct().collect())
-    if not touched:
-        return []
-    merged = incoming
-    stored = try_read(spark, path)
-    if stored is not None:
-        stored = stored.where(F.col(BUCKET).isin(touched))
-        merged = stored.unionByName(incoming.select(*stored.columns))
-    # Cluster by partition so each bucket is written by a few tasks (few, large files); the window
-    # partitions by the same columns, so this is its only shuffle.
-    merged = _cluster_by_bucket(spark, merged, keys, len(touched))
-    merged = latest_per_key(merged, [BUCKET, "_spread", *keys], order).drop("_spread")
-    if stored is not None:
-        ensure_checkpoint_dir(spark)
-        merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
-    return touched
-
-
-def _cluster_by_bucket(spark: SparkSession, df: DataFrame, keys: list[str], n_touched: int) -> DataFrame:
-    """Hash-partition rows by (bucket, spread), spreading each bucket over about
-    shuffle_partitions / n_touched tasks by a hash of the key."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spread = max(1, partitions // max(1, n_touched))
-    salted = df.withColumn("_spread", F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(spread)))
-    return salted.repartition(BUCKET, "_spread")
-
-
-def replace_buckets(spark: SparkSession, path: str, rows: DataFrame) -> list[int]:
-    """Replace the partitions of a bucketed table that `rows` (carrying BUCKET) fall in.
-
-    The rows are checkpointed first: computed once, and cut off from the files
-    they replace.  Returns the replaced partitions.
+    if number not in _complete_folders(rows.sparkSession, path, "batch"):
+        _write_folder(rows, path, "batch", number)
+
+
+def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
+    """All rows of the complete batches at `path`, or None before the first."""
+    folders = _complete_folders(spark, path, "batch")
+    return spark.read.parquet(*folders.values()) if folders else None
+
+
+class KeyedTable:
+    """A table that shows the newest row of each key, fed by numbered batches of changes.
+
+    The first row of a key under `order` is the newest.  As the data decides,
+    the order in which batches arrive does not matter, and a repeated batch
+    changes nothing.  Now and then all rows are merged into one folder, sorted by
+    `sort_by` where readers filter on it; a reader takes the last complete merge
+    and the batches after it.  Older folders stay for readers that still use them.
     """
-    ensure_checkpoint_dir(spark)
-    rows = rows.checkpoint(eager=True)
-    buckets = sorted(r[0] for r in rows.select(BUCKET).distinct().collect())
-    if not buckets:
-        return []
-    keys = [c for c in rows.columns if c != BUCKET]
-    rows = _cluster_by_bucket(spark, rows, keys, len(buckets)).drop("_spread")
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
-    return buckets
-
-
-def read_keyed(spark: SparkSession, path: str, schema_like: DataFrame | None = None) -> DataFrame:
-    """A keyed table without its bucket column; empty (shaped like `schema_like`) if never written."""
-    stored = try_read(spark, path)
-    if stored is None:
-        if schema_like is None:
-            raise FileNotFoundError(path)
-        return schema_like.limit(0)
-    return stored.drop(BUCKET)
+
+    def __init__(self, path: str, keys: list[str], order: list[Column], sort_by: str | None = None,
+                 merge_at: int = MERGE_AT):
+        self.path, self.keys, self.order, self.sort_by, self.merge_at = path, keys, order, sort_by, merge_at
+
+    def _folders(self, spark: SparkSession) -> dict[int, str]:
+        merges = _complete_folders(spark, self.path, "merged")
+        last = max(merges, default=None)
+        later = {n: f for n, f in _complete_folders(spark, self.path, "batch").items() if last is None or n > last}
+        return later if last is None else {last: merges[last], **later}
+
+    def add(self, rows: DataFrame, number: int) -> None:
+        """Add a batch.  Numbers must grow; a number that was used before stands for the same rows."""
+        spark = rows.sparkSession
+        merged = max(_complete_folders(spark, self.path, "merged"), default=number)
+        if number < merged and number not in _complete_folders(spark, self.path, "batch"):
+            raise ValueError(f"batch {number} comes after batch {merged} was merged")
+        add_batch(self.path, rows, number)
+        folders = self._folders(spark)
+        if len(folders) > self.merge_at:
+            current = self.current(spark)
+            if self.sort_by:
+                current = current.repartitionByRange(self.sort_by).sortWithinPartitions(self.sort_by)
+            _write_folder(current, self.path, "merged", max(folders))
+
+    def current(self, spark: SparkSession) -> DataFrame | None:
+        """The newest row of each key, or None before the first batch.  Filters on key columns reach the files."""
+        folders = self._folders(spark)
+        return latest_per_key(spark.read.parquet(*folders.values()), self.keys, self.order) if folders else None
 
 
 def source_tag(path: str) -> str:
     """Short stable tag of a source path, so outputs of different sources never mix."""
-
     return hashlib.sha1(path.encode()).hexdigest()[:12]

@@ -1,12 +1,12 @@
 """Streaming jobs over the raw feeds, written with Structured Streaming and ``foreachBatch``.
 
 Every job reads a feed as a file stream with its declared schema and applies
-each micro-batch to durable keyed tables with ``panelprep.sources.tables.upsert``.
-The winner of a key is chosen by the data itself (latest ``reported_at``, then
+each micro-batch to durable keyed tables (``panelprep.sources.tables.KeyedTable``).
+The newest row of a key is chosen by the data itself (latest ``reported_at``, then
 highest ``report_id``; lowest row id for donors; the newest batch for derived
-rows), so a micro-batch replayed after a failure rewrites the same rows, and the
-stream's checkpoint (offsets and commits in shared storage) makes a restart
-continue exactly after the last committed batch.
+rows).  A batch writes folders of its own and changes no others: when it is broken
+off, even between two tables, the stream's checkpoint (offsets and commits in
+shared storage) repeats it, and only what is missing is written.
 
 The registered jobs run the stream until all available input is processed
 (``availableNow``) and return the target table.  Their tables and checkpoints
@@ -50,7 +50,7 @@ def latest_report():
 
 
 # Layout version of stream state; a change of layout starts new state instead of resuming old.
-STATE_VERSION = 3
+STATE_VERSION = 4
 
 COVERAGE_SCHEMA = ("continent string, location string, date date, population bigint, new_vaccinations bigint, "
                    "running_total double, coverage_pct double")
@@ -101,44 +101,38 @@ class StreamPaths:
         return f"{self.base}/{name}"
 
 
-def write_batch_quarantine(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Write a batch's invalid rows under batch_id=<id>; a replay replaces the same partition."""
-    (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+# --- current panels ----------------------------------------------------------
 
+def current_panel(path: str) -> tables.KeyedTable:
+    """The latest report of each location and day."""
+    return tables.KeyedTable(path, ["location", "date"], latest_report(), sort_by="date")
 
-# --- current panels ----------------------------------------------------------
 
-def panel_batch_handler(feed: str, paths: StreamPaths, n_buckets: int = 64):
-    """foreachBatch function: validate, quarantine, and upsert the latest report per location and day."""
-    rules = RULES[feed]
+def panel_batch_handler(feed: str, paths: StreamPaths):
+    """foreachBatch function: validate, quarantine, and add the valid reports to the current panel."""
+    rules, panel = RULES[feed](), current_panel(paths.target)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         # A micro-batch is a fixed list of files; re-reading it is cheaper than caching it.
-        checked = validation.with_reason(batch, rules())
-        write_batch_quarantine(checked.where(F.col("reason").isNotNull()), paths.quarantine, batch_id)
-        good = trim_location(checked.where(F.col("reason").isNull()).drop("reason"))
-        tables.upsert(spark, paths.target, good, ["location", "date"], latest_report(),
-                      bucket=tables.month_bucket("date"))
+        tables.add_batch(paths.quarantine, validation.quarantined(batch, rules), batch_id)
+        panel.add(trim_location(validation.valid_rows(batch, rules)), batch_id)
 
     return handle
 
 
 def stream_current_panel(
-    spark: SparkSession, source: str, feed: str, paths: StreamPaths,
-    max_files_per_trigger: int | None = None, n_buckets: int = 64,
+    spark: SparkSession, source: str, feed: str, paths: StreamPaths, max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Keep the current panel of a report feed up to date from its files; return the target table."""
     stream = read_table_stream(spark, source, feed, max_files_per_trigger)
-    run_until_caught_up(stream, panel_batch_handler(feed, paths, n_buckets), paths.checkpoint)
+    run_until_caught_up(stream, panel_batch_handler(feed, paths), paths.checkpoint)
     return read_keyed_panel(spark, paths, feed)
 
 
 def read_keyed_panel(spark: SparkSession, paths: StreamPaths, feed: str) -> DataFrame:
     """The current panel a stream maintains, in the feed's column order (empty before any output)."""
     schema = CASE_REPORTS_SCHEMA if feed == CASE_REPORTS else VACCINATION_REPORTS_SCHEMA
-    return tables.read_keyed(spark, paths.target, _empty(spark, schema)).select(*schema.names)
+    return (current_panel(paths.target).current(spark) or _empty(spark, schema)).select(*schema.names)
 
 
 def stream_case_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,34 +154,52 @@ def accepted_within(days: int):
     return F.col("reported_at") <= F.col("date").cast("timestamp_ntz") + F.make_interval(days=F.lit(days))
 
 
-def daily_totals_handler(paths: StreamPaths, cutoff_days: int = 30, n_buckets: int = 64):
-    """foreachBatch function: keep accepted current rows by month and recompute the touched months' days."""
-    current_path = paths.side("current")
+def _daily_totals(paths: StreamPaths) -> tables.KeyedTable:
+    return tables.KeyedTable(paths.target, ["date"], [F.col("_batch").desc()])
+
+
+def daily_totals_handler(paths: StreamPaths, cutoff_days: int = 30):
+    """foreachBatch function: keep accepted current rows and recompute the days that the batch reports.
+
+    A day whose rows have all lost their continent stays in the table, marked as
+    unknown, so that it replaces the totals it had before.
+    """
+    panel, day_totals = current_panel(paths.side("current")), _daily_totals(paths)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         accepted = trim_location(batch.where(accepted_within(cutoff_days)))
-        touched = tables.upsert(spark, current_path, accepted, ["location", "date"], latest_report(),
-                                bucket=tables.month_bucket("date"))
-        if not touched:
+        panel.add(accepted, batch_id)
+        days = accepted.select("date").distinct()
+        first, last = days.agg(F.min("date"), F.max("date")).first()
+        if first is None:
             return
-        current = spark.read.parquet(current_path).where(F.col(tables.BUCKET).isin(touched))
-        totals = (current.where(F.col("continent").isNotNull())
-                  .groupBy(tables.BUCKET, "date")
-                  .agg(F.sum("new_cases").alias("total_new_cases"), F.sum("new_deaths").alias("total_new_deaths")))
-        tables.replace_buckets(spark, paths.target, totals)
+        rows = panel.current(batch.sparkSession).where(F.col("date").between(first, last))
+        known = F.col("continent").isNotNull()
+        totals = (rows.join(days, "date", "left_semi").groupBy("date")
+                  .agg(F.sum(F.when(known, F.col("new_cases"))).alias("total_new_cases"),
+                       F.sum(F.when(known, F.col("new_deaths"))).alias("total_new_deaths"),
+                       F.max(known).alias("_known")))
+        day_totals.add(totals.withColumn("_batch", F.lit(batch_id)), batch_id)
 
     return handle
 
 
+def stream_daily_totals(
+    spark: SparkSession, source: str, paths: StreamPaths, cutoff_days: int = 30,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    stream = read_table_stream(spark, source, CASE_REPORTS, max_files_per_trigger)
+    run_until_caught_up(stream, daily_totals_handler(paths, cutoff_days), paths.checkpoint)
+    totals = _daily_totals(paths).current(spark)
+    if totals is None:
+        return _empty(spark, "date date, total_new_cases bigint, total_new_deaths bigint")
+    return totals.where("_known").select("date", "total_new_cases", "total_new_deaths")
+
+
 def stream_daily_totals_late_cutoff(spark: SparkSession, tables_dir: str, cutoff_days: int = 30) -> DataFrame:
     """Streaming daily totals of new cases and deaths, ignoring reports over `cutoff_days` late."""
     src = table_path(tables_dir, CASE_REPORTS)
-    paths = StreamPaths(spark, f"daily_totals_cutoff{cutoff_days}", src)
-    stream = read_table_stream(spark, src, CASE_REPORTS)
-    run_until_caught_up(stream, daily_totals_handler(paths, cutoff_days), paths.checkpoint)
-    empty = _empty(spark, "date date, total_new_cases bigint, total_new_deaths bigint")
-    return tables.read_keyed(spark, paths.target, empty).select("date", "total_new_cases", "total_new_deaths")
+    return stream_daily_totals(spark, src, StreamPaths(spark, f"daily_totals_cutoff{cutoff_days}", src), cutoff_days)
 
 
 # The batch result the late-cutoff stream ends with: daily totals over reports arriving within
@@ -214,15 +226,15 @@ def monthly_sales_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly sales and value over sales arriving in any order, late rows for old months included."""
     src = table_path(tables_dir, PROPERTY_SALES)
     paths = StreamPaths(spark, "monthly_sales", src)
+    months = tables.KeyedTable(paths.target, ["month_start"], [F.col("_batch").desc()])
 
     def handle(updated: DataFrame, batch_id: int) -> None:
-        tables.upsert(updated.sparkSession, paths.target, updated.withColumn("_batch", F.lit(batch_id)),
-                      ["month_start"], [F.col("_batch").desc()], n_buckets=16)
+        months.add(updated.withColumn("_batch", F.lit(batch_id)), batch_id)
 
     stream = monthly_sales_stream(read_table_stream(spark, src, PROPERTY_SALES))
     run_until_caught_up(stream, handle, paths.checkpoint, output_mode="update")
     empty = _empty(spark, "month_start date, sales bigint, total_price bigint")
-    return tables.read_keyed(spark, paths.target, empty).select("month_start", "sales", "total_price")
+    return (months.current(spark) or empty).select("month_start", "sales", "total_price")
 
 
 # The batch result the monthly stream ends with: sales count and value by calendar month.
@@ -233,45 +245,36 @@ FROM property_sales GROUP BY 1"""
 
 # --- incremental record cleaning --------------------------------------------
 
-def sales_cleaning_handler(paths: StreamPaths, spec: CleaningSpec = CleaningSpec(), n_buckets: int = 64):
+def _cleaned_sales(paths: StreamPaths, spec: CleaningSpec) -> tables.KeyedTable:
+    return tables.KeyedTable(paths.target, [spec.row_id], [F.col("_batch").desc(), F.col("_own").desc()])
+
+
+def sales_cleaning_handler(paths: StreamPaths, spec: CleaningSpec = CleaningSpec()):
     """foreachBatch function keeping the cleaned sales table current.
 
     Side tables: `donors` (per parcel, the lowest-id sale with an address) and
-    `missing` (sales without an address, bucketed by parcel).  A batch
-    re-cleans its own rows and the stored address-less rows of every parcel
-    whose donor it may have improved, so an earlier fill is revised when a
-    lower-id donor arrives and a later address-less row is filled from rows
-    already seen.
+    `missing` (sales without an address).  A batch re-cleans its own rows and the
+    stored address-less rows of every parcel whose donor it may have improved,
+    so an earlier fill is revised when a lower-id donor arrives and a later
+    address-less row is filled from rows already seen.
     """
-    donors_path, missing_path = paths.side("donors"), paths.side("missing")
     key, row_id, addr = spec.key, spec.row_id, spec.address
+    donors = tables.KeyedTable(paths.side("donors"), [key], [F.col("_donor_id").asc()])
+    missing = tables.KeyedTable(paths.side("missing"), [row_id], [F.col("_seen").desc()])
+    cleaned = _cleaned_sales(paths, spec)
 
     def handle(rows: DataFrame, batch_id: int) -> None:
         spark = rows.sparkSession
-        cand = sibling_donors(rows, addr, key, row_id)
-        donor_buckets = tables.upsert(spark, donors_path, cand, [key], [F.col("_donor_id").asc()],
-                                      n_buckets=n_buckets)
-        tables.upsert(spark, missing_path, rows.where(F.col(addr).isNull()).withColumn("_seen", F.lit(batch_id)),
-                      [row_id], [F.col("_seen").desc()], bucket_keys=[key], n_buckets=n_buckets)
-        stored_missing = tables.try_read(spark, missing_path)
-        redo = rows.withColumn("_own", F.lit(True))
-        if stored_missing is not None and donor_buckets:
-            # Address-less rows of earlier batches whose parcel may have a better donor now.
-            revised = (stored_missing.where(F.col(tables.BUCKET).isin(donor_buckets) & (F.col("_seen") < batch_id))
-                       .join(cand.select(key), key, "left_semi"))
-            redo = redo.unionByName(revised.select(*rows.columns).withColumn("_own", F.lit(False)))
-        # Only the donor buckets of parcels that still miss an address are read.
-        needed = sorted(r[0] for r in redo.where(F.col(addr).isNull())
-                        .select(tables.bucket_of([key], n_buckets).alias("b")).distinct().collect())
-        donors = tables.try_read(spark, donors_path)
-        donors = (cand.limit(0) if donors is None
-                  else donors.where(F.col(tables.BUCKET).isin(needed)).drop(tables.BUCKET))
-        cleaned = clean_records(redo, spec, donors=donors).withColumn("_batch", F.lit(batch_id))
-        # Cleaning keeps every row, so the touched buckets follow from the re-cleaned ids alone.
-        touched = sorted(r[0] for r in redo.select(tables.bucket_of([row_id], n_buckets).alias("b"))
-                         .distinct().collect())
-        tables.upsert(spark, paths.target, cleaned, [row_id], [F.col("_batch").desc(), F.col("_own").desc()],
-                      n_buckets=n_buckets, touched=touched)
+        candidates = sibling_donors(rows, addr, key, row_id)
+        donors.add(candidates, batch_id)
+        missing.add(rows.where(F.col(addr).isNull()).withColumn("_seen", F.lit(batch_id)), batch_id)
+        # Address-less rows of earlier batches whose parcel may have a better donor now.
+        revised = (missing.current(spark).where(F.col("_seen") < batch_id)
+                   .join(candidates.select(key), key, "left_semi"))
+        redo = rows.withColumn("_own", F.lit(True)).unionByName(
+            revised.select(*rows.columns).withColumn("_own", F.lit(False)))
+        result = clean_records(redo, spec, donors=donors.current(spark))
+        cleaned.add(result.withColumn("_batch", F.lit(batch_id)), batch_id)
 
     return handle
 
@@ -287,10 +290,10 @@ def stream_clean_sales(
 ) -> DataFrame:
     stream = read_table_stream(spark, source, PROPERTY_SALES, max_files_per_trigger)
     run_until_caught_up(stream, sales_cleaning_handler(paths), paths.checkpoint)
-    stored = tables.try_read(spark, paths.target)
+    stored = _cleaned_sales(paths, CleaningSpec()).current(spark)
     if stored is None:
-        return clean_records(spark.createDataFrame([], PROPERTY_SALES_SCHEMA))
-    return stored.drop(tables.BUCKET, "_batch", "_own")
+        return clean_records(_empty(spark, PROPERTY_SALES_SCHEMA))
+    return stored.drop("_batch", "_own")
 
 
 # --- incremental running coverage -----------------------------------------
@@ -309,63 +312,56 @@ def coverage_feed(cases: DataFrame, vaccinations: DataFrame) -> DataFrame:
     return c.unionByName(v)
 
 
+def _coverage(paths: StreamPaths) -> tables.KeyedTable:
+    return tables.KeyedTable(paths.target, ["location", "date"], [F.col("_batch").desc()])
+
+
 def coverage_refresh_handler(paths: StreamPaths):
     """foreachBatch function: update current rows, then recompute coverage from each changed day on.
 
     A report for a location can only change that location's running totals
     from the report's day on.  So for every location in the batch, with
     `start` its earliest reported day, the joined rows from `start` on are
-    recomputed, offset by the stored running total of the last joined day
-    before `start`; everything else is carried over.  Current rows and
-    coverage are partitioned by month, so a batch of recent reports reads and
-    rewrites only recent months, and a late report only the months from its
-    day on.
+    recomputed and written, offset by the stored running total of the last
+    joined day before `start`.  No other location's rows are written.  Days
+    without a continent are written too, marked as unknown, so that a revision
+    can take a day out of the result.
     """
-    cases_path, vacc_path = paths.side("current_cases"), paths.side("current_vaccinations")
+    current_cases = current_panel(paths.side("current_cases"))
+    current_vaccinations = current_panel(paths.side("current_vaccinations"))
+    coverage = _coverage(paths)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = trim_location(batch)
-        month = tables.month_bucket("date")
-        tables.upsert(spark, cases_path, rows.where(F.col("kind") == "case").drop("kind", "new_vaccinations"),
-                      ["location", "date"], latest_report(), bucket=month)
-        tables.upsert(spark, vacc_path,
-                      rows.where(F.col("kind") == "vaccination").select(
-                          "report_id", "location", "date", "reported_at", "new_vaccinations"),
-                      ["location", "date"], latest_report(), bucket=month)
+        current_cases.add(rows.where("kind = 'case'").drop("kind", "new_vaccinations"), batch_id)
+        current_vaccinations.add(rows.where("kind = 'vaccination'").select(
+            "report_id", "location", "date", "reported_at", "new_vaccinations"), batch_id)
         starts = rows.groupBy("location").agg(F.min("date").alias("_start"))
         first = starts.agg(F.min("_start")).first()[0]
         if first is None:
             return
-        first_month = first.year * 100 + first.month
-        cases, vacc = tables.try_read(spark, cases_path), tables.try_read(spark, vacc_path)
-        if cases is None or vacc is None:
-            return
 
-        def changed(df: DataFrame) -> DataFrame:
-            recent = df.where(F.col(tables.BUCKET) >= first_month).drop(tables.BUCKET)
-            return (recent.join(starts, "location").where(F.col("date") >= F.col("_start"))
-                    .drop("_start"))
+        def changed(panel: tables.KeyedTable) -> DataFrame:
+            recent = panel.current(spark).where(F.col("date") >= first)
+            return recent.join(starts, "location").where(F.col("date") >= F.col("_start")).drop("_start")
 
-        tail = running_coverage(changed(cases), changed(vacc), with_percent=False)
-        stored = tables.try_read(spark, paths.target)
+        cases = changed(current_cases)
+        tail = running_coverage(cases, changed(current_vaccinations), with_percent=False)
+        stored = coverage.current(spark)
         if stored is not None:
-            before = (stored.join(starts, "location").where(F.col("date") < F.col("_start"))
+            before = (stored.where("_known").join(starts, "location").where(F.col("date") < F.col("_start"))
                       .groupBy("location").agg(F.max_by("running_total", "date").alias("_offset")))
             tail = tail.join(before, "location", "left")
         else:
             tail = tail.withColumn("_offset", F.lit(None).cast("double"))
         total = F.when(F.col("running_total").isNull() & F.col("_offset").isNull(), F.lit(None)).otherwise(
             F.coalesce("running_total", F.lit(0.0)) + F.coalesce("_offset", F.lit(0.0)))
-        fresh = (tail.withColumn("running_total", total.cast("double")).drop("_offset")
-                 .withColumn("coverage_pct", percent("running_total", "population"))
-                 .withColumn(tables.BUCKET, month))
-        if stored is not None:
-            kept = (stored.where(F.col(tables.BUCKET) >= first_month)
-                    .join(starts, (stored["location"] == starts["location"]) & (stored["date"] >= starts["_start"]),
-                          "left_anti"))
-            fresh = kept.unionByName(fresh.select(*kept.columns))
-        tables.replace_buckets(spark, paths.target, fresh)
+        known = (tail.withColumn("running_total", total.cast("double")).drop("_offset")
+                 .withColumns({"coverage_pct": percent("running_total", "population"), "_known": F.lit(True)}))
+        unknown = cases.where("continent is null").select("location", "date", F.lit(False).alias("_known"))
+        fresh = known.unionByName(unknown, allowMissingColumns=True)
+        coverage.add(fresh.withColumn("_batch", F.lit(batch_id)), batch_id)
 
     return handle
 
@@ -378,7 +374,10 @@ def refresh_coverage(
         read_table_stream(spark, cases_source, CASE_REPORTS, max_files_per_trigger),
         read_table_stream(spark, vaccinations_source, VACCINATION_REPORTS, max_files_per_trigger))
     run_until_caught_up(stream, coverage_refresh_handler(paths), paths.checkpoint)
-    return tables.read_keyed(spark, paths.target, _empty(spark, COVERAGE_SCHEMA)).select(
+    stored = _coverage(paths).current(spark)
+    if stored is None:
+        return _empty(spark, COVERAGE_SCHEMA)
+    return stored.where("_known").select(
         "continent", "location", "date", "population", "new_vaccinations", "running_total", "coverage_pct")
 
 

@@ -8,7 +8,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from panelprep.operators.groups import exact_median, previous_within_groups, row_numbers_within_groups
+from panelprep.operators.groups import bucket_groups, exact_median, previous_within_groups, row_numbers_within_groups
 
 # All rows in this file are made up for the test.
 
@@ -56,11 +56,11 @@ def test_previous_row_matches_sorting(spark, chunk):
     assert got == expected
 
 
-@pytest.mark.parametrize("chunk", [3, 1000])
-def test_exact_median(spark, chunk):
+@pytest.mark.parametrize("margin", [0.001, 0.3])
+def test_exact_median(spark, margin):
     rows = _rows(4)
     df = spark.createDataFrame(rows, "k string, uid long, v double")
-    got = {r.k: r.m for r in exact_median(df, ["k"], "v", "m", chunk=chunk).collect()}
+    got = {r.k: r.m for r in exact_median(df, ["k"], "v", "m", margin=margin).collect()}
     expected = {}
     for key in {r[0] for r in rows}:
         vals = [r[2] for r in rows if r[0] == key and r[2] is not None]
@@ -69,3 +69,17 @@ def test_exact_median(spark, chunk):
     assert got.keys() == expected.keys()
     for key, value in expected.items():
         assert got[key] == pytest.approx(value)
+
+
+def test_exact_median_of_a_large_group_with_an_outlier(spark):
+    rows = spark.range(200_001).select(F.lit("k").alias("k"), (F.xxhash64("id") % 1_000_003 / 1_000_003).alias("v"))
+    rows = rows.unionByName(spark.createDataFrame([("k", 1e12)], "k string, v double"))
+    expected = statistics.median(r.v for r in rows.collect())
+    assert [r.m for r in exact_median(rows, ["k"], "v", "m").collect()] == [pytest.approx(expected, rel=1e-12)]
+
+
+def test_fractions_and_an_outlier_leave_buckets_even(spark):
+    rows = spark.range(50_000).select(F.lit("k").alias("k"), (F.col("id") / 50_000).alias("v"))
+    rows = rows.unionByName(spark.createDataFrame([("k", 1e12)], "k string, v double"))
+    sizes = [r["count"] for r in bucket_groups(rows, ["k"], F.col("v"), chunk=1000).groupBy("_bucket").count().collect()]
+    assert sum(sizes) == 50_001 and max(sizes) < 1000

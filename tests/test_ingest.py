@@ -40,8 +40,8 @@ def test_sales_merge_later_batch_wins_and_invalid_rows_stay_out(spark, tables_di
     bad = rest.limit(1).withColumn("parcel_id", F.lit("   "))
     second = changed.unionByName(rest.join(bad.select("unique_id"), "unique_id", "left_anti")).unionByName(bad)
     table = os.path.join(tempfile.mkdtemp(prefix="sales-merge-"), "sales")
-    ingest.merge_sales_batch(spark, first, table, loaded_at=1)
-    ingest.merge_sales_batch(spark, second, table, loaded_at=2)
+    ingest.merge_sales_batch(first, table, loaded_at=1)
+    ingest.merge_sales_batch(second, table, loaded_at=2)
     stored = ingest.read_sales_table(spark, table)
     bad_id = bad.first().unique_id
     assert stored.count() == sales.count() - 1
@@ -50,7 +50,10 @@ def test_sales_merge_later_batch_wins_and_invalid_rows_stay_out(spark, tables_di
     got = {r.unique_id: r.sale_price for r in stored.where(F.col("unique_id").isin(changed_ids)).collect()}
     want = {r.unique_id: r.sale_price for r in changed.collect()}
     assert got == want
+    # Rejected rows of a load stay when a later load has none.
+    ingest.merge_sales_batch(changed, table, loaded_at=3)
+    assert [r.unique_id for r in ingest.read_rejected_sales(spark, table).collect()] == [bad_id]
     # Applying the same batch again changes nothing.
     before = sorted(stored.collect())
-    ingest.merge_sales_batch(spark, second, table, loaded_at=2)
+    ingest.merge_sales_batch(second, table, loaded_at=2)
     assert sorted(ingest.read_sales_table(spark, table).collect()) == before
