@@ -89,21 +89,26 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
     rank_of[by_rank] = np.arange(len(by_rank))
 
     def to_ranks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = 0
         for batch in batches:
             lists = [np.frombuffer(ids, "<u4") for ids in batch["ids"].to_pylist()]
             packed = [pack_ranks(rank_of[ids]) for ids in lists]
-            sizes = np.array([len(ids) for ids in lists], "i8")
-            starts = before + np.cumsum(sizes) - sizes
-            before += int(sizes.sum())
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(sizes), pa.array([c for c, _ in packed], pa.binary()),
-                 pa.array([d for _, d in packed], pa.binary()), pa.array(starts)],
-                ["doc_id", "n_tokens", "control", "data", "start_in_part"])
+                [batch["doc_id"], pa.array([len(ids) for ids in lists], pa.int64()),
+                 pa.array([c for c, _ in packed], pa.binary()), pa.array([d for _, d in packed], pa.binary())],
+                ["doc_id", "n_tokens", "control", "data"])
+
+    def add_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = 0
+        for batch in batches:
+            sizes = batch["n_tokens"].to_numpy()
+            yield batch.append_column("start_in_part", pa.array(before + np.cumsum(sizes) - sizes))
+            before += int(sizes.sum())
 
-    # Sorted before ranking: finding the ranges then reads no more than the written ids, and Python runs once.
-    (encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-     .mapInArrow(to_ranks, "doc_id long, n_tokens long, control binary, data binary, start_in_part long")
+    columns = "doc_id long, n_tokens long, control binary, data binary"
+    # Written before they are sorted: Python ranks once, and the packed bytes, not the ids, are shuffled.
+    packed = stored(encoded.mapInArrow(to_ranks, columns), "token-ranks")
+    (packed.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+     .mapInArrow(add_starts, columns + ", start_in_part long")
      .withColumn("part", F.spark_partition_id())
      .write.parquet(f"{path}/documents"))
     spark = docs.sparkSession
