@@ -6,8 +6,8 @@ is cut into short substrings, one for each table; near vectors agree on at least
 one substring and meet in the same bucket.  There the original vectors are
 compared.
 
-The number of tables follows from the width of the substrings, and the width from
-the number of vectors, so buckets keep their size as the data grows.  Buckets
+The number of tables follows from the threshold and the width of the substrings, and
+the width from the number of vectors, so buckets keep their size as the data grows.  Buckets
 that are large all the same are cut into blocks, each pair of blocks being a task
 of its own.  A task returns one row for each vector, not one for each pair.
 """
@@ -28,8 +28,8 @@ from panelprep.operators.graph import connected_components
 
 #: Vectors from which rotations are learnt, at most; all vectors are indexed.
 SAMPLE = 20_000
-#: Share of the pairs with a cosine of 0.95 that the tables are laid out to miss; closer pairs are missed more rarely.
-MISSED = 0.03
+#: Share of the pairs right at the threshold that the tables are laid out to miss; closer pairs are missed more rarely.
+MISSED = 0.05
 BLOCK = 1000
 
 
@@ -43,10 +43,10 @@ def learn_rotation(vectors: np.ndarray, seed: int, rounds: int = 30) -> np.ndarr
     return rotation
 
 
-def table_layout(n_vectors: int, size: int) -> tuple[int, int]:
-    """Bits of a substring and number of tables for so many vectors of `size` dimensions."""
+def table_layout(n_vectors: int, size: int, threshold: float) -> tuple[int, int]:
+    """Bits of a substring and number of tables for so many vectors of `size` dimensions, linked from a cosine of `threshold` on."""
     width = min(size, 24, max(4, round(math.log2(max(n_vectors, 2))) - 3))
-    agree = (1 - math.acos(0.95) / math.pi) ** width
+    agree = (1 - math.acos(min(threshold, 0.99)) / math.pi) ** width
     return width, math.ceil(math.log(MISSED) / math.log(1 - agree))
 
 
@@ -111,7 +111,7 @@ def vector_links(embeddings: DataFrame, threshold: float = 0.9) -> DataFrame:
     classes = classes.select("class_id", "copies", "key_a", "key_b", pad.alias("vector"))
 
     sample = classes.orderBy(F.xxhash64("class_id")).limit(SAMPLE).select("vector").toPandas()["vector"]
-    width, tables = table_layout(n, size)
+    width, tables = table_layout(n, size, threshold)
     per_code = size // width
     rotations = []
     if n:
