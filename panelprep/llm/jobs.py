@@ -10,16 +10,20 @@ from pyspark.sql import functions as F
 from panelprep.llm import (
     benchmark_overlap,
     main_text,
+    middle_filling,
+    nearest_vectors,
     quality,
     repeated_passages,
     similar_documents,
     token_counts,
     token_files,
     tokens,
+    vector_codes,
     vector_links,
     web_archive,
 )
-from panelprep.llm.storage import run_folder
+from panelprep.llm.storage import run_folder, stored
+from panelprep.operators.groups import null_safe_join
 from panelprep.sources.tables import output_path, source_tag
 
 
@@ -105,3 +109,26 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The article text of every page."""
     pages = _table(spark, tables_dir, "pages").select("page_id", "url", main_text.main_text_column("html").alias("text"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def compressed_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A code of eight bytes for every embedding, with its error and the error of all vectors of its label."""
+    codes, books = vector_codes.vector_codes(_table(spark, tables_dir, "embeddings"), keep=["label"])
+    codes = stored(codes, "vector-codes")
+    by_label = codes.groupBy("label").agg(F.sum("error").alias("label_error"))
+    hexadecimal = F.array_join(F.transform("code", lambda x: F.format_string("%02x", x)), "")
+    return null_safe_join(codes, by_label, ["label"]).select(
+        "vec_id", hexadecimal.alias("code"), "error", "label_error", F.sha2(F.lit(books.text()), 256).alias("codebooks_sha256"))
+
+
+def middle_filling_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents rearranged for filling in the middle: where they are cut, and digests of the output and of the text rebuilt from it."""
+    filled = middle_filling.fill_in_middle(_table(spark, tables_dir, "documents"))
+    return filled.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(middle_filling.restored_text("output", "form"), 256).alias("restored_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest embeddings by inner product for every twentieth embedding."""
+    return nearest_vectors.nearest_vectors(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
