@@ -1,4 +1,4 @@
-"""Declared schemas of the three raw tables and readers for them.
+"""Declared schemas of the raw tables and readers for them.
 
 Tables live as Parquet datasets named ``<name>.parquet`` under a tables folder
 (a single file or a folder of part files).  Reading with the declared schema,
@@ -15,6 +15,8 @@ from pyspark.sql import types as T
 CASE_REPORTS = "case_reports"
 VACCINATION_REPORTS = "vaccination_reports"
 PROPERTY_SALES = "property_sales"
+EVENTS = "events"
+ORDER_LINES = "lineitem"
 
 CASE_REPORTS_SCHEMA = T.StructType([
     T.StructField("report_id", T.LongType()),
@@ -63,7 +65,22 @@ PROPERTY_SALES_SCHEMA = T.StructType([
     T.StructField("half_bath", T.IntegerType()),
 ])
 
+EVENTS_SCHEMA = T.StructType([
+    T.StructField("event_id", T.LongType()),
+    T.StructField("ts", T.TimestampNTZType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("event_type", T.StringType()),
+])
+
+# Only what the reports on orders use.
+ORDER_LINES_SCHEMA = T.StructType([
+    T.StructField("l_orderkey", T.LongType()),
+    T.StructField("l_partkey", T.LongType()),
+])
+
 SCHEMAS = {
+    EVENTS: EVENTS_SCHEMA,
+    ORDER_LINES: ORDER_LINES_SCHEMA,
     CASE_REPORTS: CASE_REPORTS_SCHEMA,
     VACCINATION_REPORTS: VACCINATION_REPORTS_SCHEMA,
     PROPERTY_SALES: PROPERTY_SALES_SCHEMA,

@@ -2,8 +2,10 @@
 
 from panelprep.plans import coverage_reports as C
 from panelprep.plans import ingest as I
+from panelprep.plans import outcomes as O
 from panelprep.plans import panel_quality as Q
 from panelprep.plans import panel_reports as P
+from panelprep.plans import report_history as H
 from panelprep.plans import sales_networks as N
 from panelprep.plans import sales_reports as S
 
@@ -79,4 +81,7 @@ JOBS_WITH_SQL = [
     (S.absentee_owner_share, S.ABSENTEE_OWNER_SHARE_SQL, False),
     (N.duplicate_sale_clusters, N.DUPLICATE_SALE_CLUSTERS_SQL, False),
     (N.ownership_groups, N.OWNERSHIP_GROUPS_SQL, False),
+    (O.deaths_by_vaccinated_share, O.DEATHS_BY_VACCINATED_SHARE_SQL, False),
+    (H.panel_as_reported, H.PANEL_AS_REPORTED_SQL, False),
+    (H.monthly_cases_as_known, H.MONTHLY_CASES_AS_KNOWN_SQL, False),
 ]
