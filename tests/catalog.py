@@ -1,13 +1,16 @@
 """Jobs and their reference SQL, for the comparison tests."""
 
+from panelprep.plans import activity as A
 from panelprep.plans import coverage_reports as C
 from panelprep.plans import ingest as I
+from panelprep.plans import order_reports as B
 from panelprep.plans import outcomes as O
 from panelprep.plans import panel_quality as Q
 from panelprep.plans import panel_reports as P
 from panelprep.plans import report_history as H
 from panelprep.plans import sales_networks as N
 from panelprep.plans import sales_reports as S
+from panelprep.streaming import sessions as U
 
 # (job, reference SQL, whether the job promises a row order)
 JOBS_WITH_SQL = [
@@ -84,4 +87,7 @@ JOBS_WITH_SQL = [
     (O.deaths_by_vaccinated_share, O.DEATHS_BY_VACCINATED_SHARE_SQL, False),
     (H.panel_as_reported, H.PANEL_AS_REPORTED_SQL, False),
     (H.monthly_cases_as_known, H.MONTHLY_CASES_AS_KNOWN_SQL, False),
+    (A.signup_to_purchase_paths, A.SIGNUP_TO_PURCHASE_PATHS_SQL, False),
+    (B.parts_bought_together, B.PARTS_BOUGHT_TOGETHER_SQL, False),
+    (U.user_sessions, A.USER_SESSIONS_SQL, False),
 ]

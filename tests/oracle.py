@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("case_reports", "vaccination_reports", "property_sales")
+TABLES = ("case_reports", "vaccination_reports", "property_sales", "events", "lineitem")
 
 
 def duckdb_rows(tables_dir: str, sql: str):
