@@ -94,11 +94,10 @@ def model_from_moments(moments: dict[int, np.ndarray], to_pooled: float = 0.5, t
     `to_pooled` and `to_diagonal` are the shares of the pooled covariance and of
     the diagonal in each class covariance.  `scale` below 1 makes up for
     statistics that depend on each other in ways a covariance does not show.
-    A class without texts takes the other one's moments.
+    A class without texts takes the other one's moments; without any labelled
+    text every score is 0.5.
     """
-    present = [m for m in moments.values() if m[0, 0] > 0]
-    if not present:
-        raise ValueError("no labelled texts to learn from")
+    present = [m for m in moments.values() if m[0, 0] > 0] or [np.eye(len(STATISTICS) + 1)]
     both = [moments[c] if c in moments and moments[c][0, 0] > 0 else present[0] for c in (0, 1)]
     counts = np.array([m[0, 0] for m in both])
     means = np.array([m[0, 1:] / m[0, 0] for m in both])

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 import shutil
 import tempfile
 
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 _sent: set[str] = set()
@@ -26,3 +28,11 @@ def share_package() -> None:
         os.path.dirname(package), os.path.basename(package))
     context.addPyFile(archive)
     _sent.add(context.applicationId)
+
+
+def release_memory() -> None:
+    """Give memory that a finished batch has left free back to the system, as idle workers live on beside the next stages."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
