@@ -23,3 +23,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = run_folder(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stored_step(df: DataFrame, name: str) -> DataFrame:
+    """`stored`, after which the shuffle files of the steps before are removed.
+
+    Spark removes them when the driver's garbage collector finds them unused,
+    which a driver with little to do may leave for half an hour; a job of many large
+    steps would keep all their files until then.
+    """
+    table = stored(df, name)
+    df.sparkSession.sparkContext._jvm.System.gc()
+    return table
