@@ -57,6 +57,9 @@ def signup_to_purchase_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     numbered = row_numbers_within_groups(events, ["user_id"], order, seconds_of("ts"), out="place")
     steps = previous_within_groups(numbered.where("event_type != 'error'"), ["user_id"], order, seconds_of("ts"), carry=[*order, "place"])
     steps = steps.where("(prev_event_type, event_type) in (('signup', 'view'), ('view', 'purchase'))")
+    # Both sides of the join below start from the few steps found, not from the events.
+    steps = tables.write_and_read(
+        spark, steps, tables.output_path(spark, "tables", f"path_steps_{tables.source_tag(table_path(tables_dir, EVENTS))}"))
     # A place is unique within a user, so each purchase meets at most the one view before it.
     views = steps.where("event_type = 'view'").select(
         "user_id", F.col("place").alias("prev_place"), F.col("prev_event_id").alias("signup_id"), F.col("prev_ts").alias("signup_at"),
