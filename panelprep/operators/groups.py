@@ -134,7 +134,8 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, out: str, margi
     around each group's middle, `margin` of its rows to either side, ten times
     the error of the quantiles.  Rows below and above that range are only
     counted, combined map-side like equal values within it, so a task ranks a
-    small share of a group's distinct values.
+    small share of a group's distinct values.  A middle value outside the range,
+    which the error of the quantiles rules out, would stop the job.
     """
     keys, v = list(keys), F.col(value)
     rows = df.where(v.isNotNull()).select(*keys, value)
@@ -152,4 +153,6 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, out: str, margi
 
     low, high = at(F.floor((F.col("_size") + 1) / 2)), at(F.ceil((F.col("_size") + 1) / 2))
     # Interpolated as low + (high - low) / 2, the usual continuous-median formula.
-    return ranked.groupBy(*keys).agg((low + (high - low) * F.lit(0.5)).alias(out))
+    median = low + (high - low) * F.lit(0.5)
+    outside = F.raise_error(F.lit(f"the middle of {value} lies outside its approximate range"))
+    return ranked.groupBy(*keys).agg(F.coalesce(median, outside).alias(out))

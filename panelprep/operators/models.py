@@ -112,7 +112,8 @@ def fit_price_model(
     data = (data.join(class_medians, "land_use")
             .withColumn("label", F.log(F.col("sale_price") / F.col("class_median"))))
     categories = category_means(data)
-    data = categories.add_to(data)
+    # Written once; the count, each pass of the tree and the leaf medians read them.
+    data = categories.add_to(data).checkpoint()
     min_leaf = max(50, int(data.count() * min_leaf_share))
     tree = DecisionTreeRegressor(featuresCol="features", labelCol="label", maxDepth=max_depth,
                                  minInstancesPerNode=min_leaf, minInfoGain=min_info_gain,
@@ -162,7 +163,7 @@ def fit_vacant_model(
     ensure_checkpoint_dir(train.sparkSession)
     data = sale_features(train, with_price=True).withColumn("label", vacant_label())
     categories = category_means(data)
-    data = categories.add_to(data)
+    data = categories.add_to(data).checkpoint()
     min_leaf = max(50, int(data.count() * min_leaf_share))
     tree = DecisionTreeClassifier(featuresCol="features", labelCol="label", maxDepth=max_depth,
                                   minInstancesPerNode=min_leaf, seed=seed)

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelprep.operators.current import latest_per_key
+from panelprep.operators.groups import null_safe_join
 
 _ROOT_KEY = "spark.checkpoint.dir"
 # Optional session setting that sends this library's outputs to another shared folder.
@@ -205,10 +206,22 @@ class KeyedTable:
                 current = current.repartitionByRange(self.sort_by).sortWithinPartitions(self.sort_by)
             _write_folder(current, self.path, "merged", max(folders))
 
-    def current(self, spark: SparkSession) -> DataFrame | None:
-        """The newest row of each key, or None before the first batch.  Filters on key columns reach the files."""
+    def current(self, spark: SparkSession, among: DataFrame | None = None) -> DataFrame | None:
+        """The newest row of each key, or None before the first batch.  Filters on key columns reach the files.
+
+        With `among`, only keys of which any stored row has its values in those columns
+        (NULL equals NULL).  Other keys are left out before the newest rows are picked.
+        """
         folders = self._folders(spark)
-        return latest_per_key(spark.read.parquet(*folders.values()), self.keys, self.order) if folders else None
+        if not folders:
+            return None
+        rows = spark.read.parquet(*folders.values())
+        if among is not None:
+            found = null_safe_join(rows, among, among.columns, "left_semi")
+            # A column outside the key may have changed: all rows of such a key decide which is the newest.
+            rows = found if set(among.columns) <= set(self.keys) else null_safe_join(
+                rows, found.select(*self.keys), self.keys, "left_semi")
+        return latest_per_key(rows, self.keys, self.order)
 
 
 def source_tag(path: str) -> str:

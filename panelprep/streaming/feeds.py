@@ -173,9 +173,9 @@ def daily_totals_handler(paths: StreamPaths, cutoff_days: int = 30):
         first, last = days.agg(F.min("date"), F.max("date")).first()
         if first is None:
             return
-        rows = panel.current(batch.sparkSession).where(F.col("date").between(first, last))
+        rows = panel.current(batch.sparkSession, among=days).where(F.col("date").between(first, last))
         known = F.col("continent").isNotNull()
-        totals = (rows.join(days, "date", "left_semi").groupBy("date")
+        totals = (rows.groupBy("date")
                   .agg(F.sum(F.when(known, F.col("new_cases"))).alias("total_new_cases"),
                        F.sum(F.when(known, F.col("new_deaths"))).alias("total_new_deaths"),
                        F.max(known).alias("_known")))
@@ -269,11 +269,11 @@ def sales_cleaning_handler(paths: StreamPaths, spec: CleaningSpec = CleaningSpec
         donors.add(candidates, batch_id)
         missing.add(rows.where(F.col(addr).isNull()).withColumn("_seen", F.lit(batch_id)), batch_id)
         # Address-less rows of earlier batches whose parcel may have a better donor now.
-        revised = (missing.current(spark).where(F.col("_seen") < batch_id)
+        revised = (missing.current(spark, among=candidates.select(key)).where(F.col("_seen") < batch_id)
                    .join(candidates.select(key), key, "left_semi"))
         redo = rows.withColumn("_own", F.lit(True)).unionByName(
             revised.select(*rows.columns).withColumn("_own", F.lit(False)))
-        result = clean_records(redo, spec, donors=donors.current(spark))
+        result = clean_records(redo, spec, donors=donors.current(spark, among=rows.select(key)))
         cleaned.add(result.withColumn("_batch", F.lit(batch_id)), batch_id)
 
     return handle
@@ -343,12 +343,12 @@ def coverage_refresh_handler(paths: StreamPaths):
             return
 
         def changed(panel: tables.KeyedTable) -> DataFrame:
-            recent = panel.current(spark).where(F.col("date") >= first)
+            recent = panel.current(spark, among=starts.select("location")).where(F.col("date") >= first)
             return recent.join(starts, "location").where(F.col("date") >= F.col("_start")).drop("_start")
 
         cases = changed(current_cases)
         tail = running_coverage(cases, changed(current_vaccinations), with_percent=False)
-        stored = coverage.current(spark)
+        stored = coverage.current(spark, among=starts.select("location"))
         if stored is not None:
             before = (stored.where("_known").join(starts, "location").where(F.col("date") < F.col("_start"))
                       .groupBy("location").agg(F.max_by("running_total", "date").alias("_offset")))

@@ -84,3 +84,19 @@ def test_revision_without_continent_takes_the_day_out(spark, small_tables_dir, s
     after = results()
     assert [r.select("date").distinct().count() for r in after] == [n - 1 for n in before]
     assert all(r.where(F.col("date") == day).isEmpty() for r in after)
+
+
+def test_newest_rows_of_some_keys_only(spark, tmp_path):
+    table = tables.KeyedTable(str(tmp_path / "some"), ["id"], [F.col("n").desc()])
+    schema = "id long, parcel string, n int"
+    table.add(spark.createDataFrame([(1, "a", 1), (2, "b", 1), (None, None, 1), (3, "a", 1)], schema), 0)
+    table.add(spark.createDataFrame([(1, "b", 2), (None, "c", 2)], schema), 1)
+
+    def newest(values, column):
+        wanted = spark.createDataFrame([(v,) for v in values], column)
+        return {(r.id, r.parcel, r.n) for r in table.current(spark, among=wanted).collect()}
+
+    assert newest([1, 1, None, 9], "id long") == {(1, "b", 2), (None, "c", 2)}
+    # Sale 1 has left parcel a: its newest row says so.
+    assert newest(["a"], "parcel string") == {(1, "b", 2), (3, "a", 1)}
+    assert newest([], "id long") == set()

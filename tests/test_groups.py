@@ -83,3 +83,10 @@ def test_fractions_and_an_outlier_leave_buckets_even(spark):
     rows = rows.unionByName(spark.createDataFrame([("k", 1e12)], "k string, v double"))
     sizes = [r["count"] for r in bucket_groups(rows, ["k"], F.col("v"), chunk=1000).groupBy("_bucket").count().collect()]
     assert sum(sizes) == 50_001 and max(sizes) < 1000
+
+
+def test_exact_median_never_turns_null(spark):
+    """A range that misses the middle, here one with its ends swapped, stops the job."""
+    rows = spark.range(100).select(F.lit("k").alias("k"), F.col("id").cast("double").alias("v"))
+    with pytest.raises(Exception, match="outside its approximate range"):
+        exact_median(rows, ["k"], "v", "m", margin=-0.2).collect()
