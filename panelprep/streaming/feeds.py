@@ -273,7 +273,7 @@ def sales_cleaning_handler(paths: StreamPaths, spec: CleaningSpec = CleaningSpec
                    .join(candidates.select(key), key, "left_semi"))
         redo = rows.withColumn("_own", F.lit(True)).unionByName(
             revised.select(*rows.columns).withColumn("_own", F.lit(False)))
-        result = clean_records(redo, spec, donors=donors.current(spark, among=rows.select(key)))
+        result = clean_records(redo, spec, donors=donors.current(spark, among=rows.select(key).distinct()))
         cleaned.add(result.withColumn("_batch", F.lit(batch_id)), batch_id)
 
     return handle
