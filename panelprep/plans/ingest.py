@@ -14,16 +14,19 @@ the same rows.
 from __future__ import annotations
 
 import time
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelprep.operators import validation
 from panelprep.operators.current import current_reports
+from panelprep.operators.profile import profile_columns
 from panelprep.sources import tables
 from panelprep.sources.feeds import (
     CASE_REPORTS,
     PROPERTY_SALES,
+    SCHEMAS,
     VACCINATION_REPORTS,
     read_table,
     table_path,
@@ -143,3 +146,15 @@ QUALIFY row_number() OVER (PARTITION BY rtrim(location), date ORDER BY reported_
 
 INGEST_PROPERTY_SALES_SQL = """SELECT * FROM property_sales
 WHERE NOT coalesce(trim(parcel_id) = '', false) AND NOT coalesce(sale_price < 0, false)"""
+
+
+def profile_raw_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing, distinct and most frequent values of every column of the three feeds, to look at before a run."""
+    profiles = [profile_columns(read_table(spark, tables_dir, name)).select(F.lit(name).alias("table_name"), "*") for name in RULES]
+    return reduce(DataFrame.unionByName, profiles)
+
+
+PROFILE_RAW_TABLES_SQL = " UNION ALL ".join(f"""SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS "rows",
+       count(*) - count({column}) AS nulls, count(DISTINCT {column}) AS distinct_values,
+       (SELECT coalesce(max(n), 0) FROM (SELECT count({column}) AS n FROM {table} GROUP BY {column})) AS most_common_rows
+FROM {table}""" for table in RULES for column in SCHEMAS[table].fieldNames())

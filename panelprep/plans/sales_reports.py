@@ -477,3 +477,37 @@ SELECT home[-1] AS city, count(*) AS sales,
        count(*) FILTER (WHERE home[1] <> owner[1] OR home[-1] <> owner[-2]) AS absentee_sales,
        count(*) FILTER (WHERE home[1] <> owner[1] OR home[-1] <> owner[-2]) / count(*) AS absentee_share
 FROM split WHERE len(home) >= 2 AND len(owner) >= 3 AND home[-1] <> '' GROUP BY home[-1]"""
+
+
+#: What the property register keeps of a property, each the latest value known.
+PROPERTY_ATTRIBUTES = ("land_use", "owner_name", "owner_address", "tax_district", "acreage", "land_value", "building_value",
+                       "total_value", "year_built", "bedrooms", "full_bath", "half_bath")
+
+
+def property_register(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write a register with one row per property from all its sales, replacing an earlier one.
+
+    A property is a parcel and an address, so units of a condominium parcel stand apart.  Missing
+    addresses are filled from other sales of the parcel; spelling differences do not count.
+    """
+    sales = read_property_sales(spark, tables_dir).select(
+        "unique_id", "parcel_id", "property_address", "sale_date", *PROPERTY_ATTRIBUTES)
+    filled = cleaning.fill_from_siblings(sales, "property_address", "parcel_id", "unique_id")
+
+    def latest_known(col: str):
+        return F.max_by(col, F.when(F.col(col).isNotNull(), F.struct("sale_date", "unique_id"))).alias(col)
+
+    register = filled.groupBy("parcel_id", normalized_address("property_address").alias("address")).agg(
+        F.count(F.lit(1)).alias("sales"), F.max(F.to_date("sale_date")).alias("last_sale_date"),
+        *map(latest_known, PROPERTY_ATTRIBUTES))
+    out_path = out_path or tables.output_path(spark, "tables", f"property_register_{tables.source_tag(tables_dir)}")
+    return tables.write_and_read(spark, register, out_path)
+
+
+PROPERTY_REGISTER_SQL = f"""{FILLED_SALES_SQL}
+SELECT parcel_id,
+       trim(regexp_replace(regexp_replace(upper(filled_address), ' +,', ',', 'g'), '\\s+', ' ', 'g')) AS address,
+       count(*) AS sales, max(sale_day) AS last_sale_date,
+       {", ".join(f"first({c} ORDER BY sale_date DESC, unique_id DESC) FILTER (WHERE {c} IS NOT NULL) AS {c}"
+                  for c in PROPERTY_ATTRIBUTES)}
+FROM filled GROUP BY ALL"""

@@ -3,6 +3,7 @@
 from panelprep.plans import activity as A
 from panelprep.plans import coverage_reports as C
 from panelprep.plans import ingest as I
+from panelprep.plans import location_reports as L
 from panelprep.plans import order_reports as B
 from panelprep.plans import outcomes as O
 from panelprep.plans import panel_quality as Q
@@ -89,5 +90,9 @@ JOBS_WITH_SQL = [
     (H.monthly_cases_as_known, H.MONTHLY_CASES_AS_KNOWN_SQL, False),
     (A.signup_to_purchase_paths, A.SIGNUP_TO_PURCHASE_PATHS_SQL, False),
     (B.parts_bought_together, B.PARTS_BOUGHT_TOGETHER_SQL, False),
+    (L.gap_free_daily_panel, L.GAP_FREE_DAILY_PANEL_SQL, False),
+    (L.publish_location_dashboard, L.LOCATION_DASHBOARD_SQL, False),
+    (S.property_register, S.PROPERTY_REGISTER_SQL, False),
+    (I.profile_raw_tables, I.PROFILE_RAW_TABLES_SQL, False),
     (U.user_sessions, A.USER_SESSIONS_SQL, False),
 ]
