@@ -14,7 +14,9 @@ included; no begin or end token is added, nothing is truncated or padded.
 from __future__ import annotations
 
 import json
+import re
 import struct
+import unicodedata
 from functools import lru_cache
 from itertools import pairwise
 
@@ -47,10 +49,22 @@ def byte_letters() -> list[str]:
 
 #: Below this letter, texts are in normal form C and letters have one lower-case form in every library.
 LATIN_END = "\u0250"
+BEYOND_LATIN = re.compile(f"[{LATIN_END}-\U0010ffff]")
 #: A space with white space on both sides is no certain cut where white space is encoded.
 INNER_SPACE = regex.compile(f"[{SPACE}] [{SPACE}]")
 
 
+def latin_pattern(pattern: str) -> re.Pattern:
+    """A word pattern for texts below LATIN_END in Python's own, faster dialect, which has no \\p{L} and \\p{N}."""
+    members = {kind: "".join(re.escape(c) for c in map(chr, range(ord(LATIN_END))) if unicodedata.category(c)[0] == kind) for kind in "LN"}
+
+    def spelled_out(found: re.Match) -> str:
+        part = found[0] if found[0].startswith("[") else f"[{found[0]}]"
+        return re.sub(r"\\p\{([LN])\}", lambda kind: members[kind[1]], part)
+
+    return re.compile(re.sub(r"\[[^\]]*\]|\\p\{[LN]\}", spelled_out, pattern))
+
+
 def pack(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
@@ -93,12 +107,17 @@ class BoundaryEncoder:
         split = [p for p in (spec["pre_tokenizer"] or {}).get("pretokenizers", []) if p["type"] == "Split"]
         self.drops_space = bool(split)
         self.words = regex.compile(split[0]["pattern"]["Regex"] if split else BYTE_LEVEL_WORDS)
+        self.latin_words = latin_pattern(self.words.pattern) if self.drops_space else self.words
         self.letters = str.maketrans(dict(enumerate(byte_letters())))
         self.spaced = regex.compile(f"[^{SPACE}]+" if self.drops_space else f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
         self.tokens = [self.library.id_to_token(i) or "" for i in range(self.library.get_vocab_size())]
         self.known_words = _Memory(self.encode_word)
+        self.known_latin = _Memory(lambda word: self.encode_word(self.in_byte_letters(word)))
         self.known_pieces = _Memory(self.encode_piece if self.drops_space else lambda piece: self.encode_piece(" " + piece))
 
+    def in_byte_letters(self, word: str) -> str:
+        return word.encode().decode("latin-1").translate(self.letters)
+
     def encode_word(self, word: str) -> bytes:
         """Ids of one word in byte letters: cut it where no token can reach across, encode each fragment."""
         if self.inside.issuperset(pairwise(word)):
@@ -119,7 +138,7 @@ class BoundaryEncoder:
             return b"".join(self.special.get(part) or self.encode_piece(part) for part in parts if part)
         if max(piece) < LATIN_END:
             found = self.words.findall(piece.lower() if self.drops_space else piece)
-            found = [word.encode().decode("latin-1").translate(self.letters) for word in found]
+            found = map(self.in_byte_letters, found)
         else:
             normalizer = self.library.normalizer
             text = normalizer.normalize_str(piece) if normalizer else piece
@@ -133,6 +152,9 @@ class BoundaryEncoder:
         if any(c in text for c in SPLIT_ONLY) or not self.drops_space and INNER_SPACE.search(text):
             return b"".join([self.encode_piece(piece) for piece in self.spaced.findall(text)])
         if self.drops_space:
+            if not BEYOND_LATIN.search(text) and not (self.special_texts and self.special_texts.search(text)):
+                # No word reaches across white space, so all words of the text are found in one go.
+                return b"".join(map(self.known_latin.__getitem__, self.latin_words.findall(text.lower())))
             return b"".join(map(self.known_pieces.__getitem__, text.split()))
         first, *rest = text.split(" ")
         return self.encode_piece(first) + b"".join(map(self.known_pieces.__getitem__, rest))
@@ -154,7 +176,7 @@ def encode_all(texts: pa.Array, tokenizer: str) -> list[bytes]:
     """Ids of a batch of texts.  What was remembered goes afterwards, so idle workers hold little memory."""
     one = encoder(tokenizer)
     encoded = [one.encode(t.as_py()) for t in texts]
-    for memory in (one.known_pieces, one.known_words):
+    for memory in (one.known_pieces, one.known_words, one.known_latin):
         memory.clear()
         memory.older = {}
     pa.default_memory_pool().release_unused()

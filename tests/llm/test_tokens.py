@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+import regex
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -20,7 +21,8 @@ def test_encoder_equals_library(tokenizer_dir, name):
     library, encoder = Tokenizer.from_file(path), tokens.BoundaryEncoder(path)
     letters, rnd = "aAbe\u0301\u00e9\u00df \n\t ' sdt.1\u00b2<|>\x1c\u4e2d\u0130\u03a3\u3000\xa0", random.Random(7)
     texts = ["".join(rnd.choices(letters, k=rnd.randint(1, 40))) for _ in range(3000)]
-    for text in [*texts, "a<|endoftext|> b", "  lead   trail  ", "a \n b", "</w> a</w>b"]:
+    for text in [*texts, "a<|endoftext|> b", "  lead   trail  ", "a \n b", "</w> a</w>b",
+                 *("".join(c for c in text if c < "\u0250") for text in texts)]:
         ids = library.encode(text, add_special_tokens=False).ids
         found = np.frombuffer(encoder.encode(text), "<u4")
         assert found.tolist() == ids, repr(text)
@@ -70,3 +72,11 @@ def test_empty_tables(spark, odd_docs, tokenizer_dir, tmp_path):
     assert token_counts.count_tokens(none, path, str(tmp_path / "none")).count() == 0
     token_files.write_token_files(none, path, str(tmp_path / "no-files"))
     assert token_files.read_token_files(spark, str(tmp_path / "no-files")).count() == 0
+
+
+def test_latin_pattern_finds_the_same_words():
+    letters = "".join(map(chr, range(32, 0x250)))
+    texts = [letters, " ".join(letters), "it's ÉTÉ's 12½ x²y __a-b!!'ll 'lx", ""]
+    for pattern in (r"'s|'ll|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+", tokens.BYTE_LEVEL_WORDS):
+        for text in texts:
+            assert tokens.latin_pattern(pattern).findall(text) == regex.findall(pattern, text)
