@@ -10,6 +10,8 @@ from panelprep.sources.feeds import ORDER_LINES, read_table
 
 #: Orders with more parts than this are not expanded to pairs by themselves.
 LARGE_ORDER = 200
+#: Pairs that one task makes or counts.
+TASK_PAIRS = 2_000_000
 
 
 def _pairs(parts: str) -> F.Column:
@@ -18,19 +20,26 @@ def _pairs(parts: str) -> F.Column:
     return F.inline(F.flatten(later))
 
 
-def pairs_in_two_orders(items: DataFrame, large: int = LARGE_ORDER) -> DataFrame:
+def pairs_in_two_orders(items: DataFrame, large: int = LARGE_ORDER, task_pairs: int = TASK_PAIRS) -> DataFrame:
     """Pairs of parts (part_a < part_b) that at least two orders contain, with the number of such orders.
 
     `items` has one row per order and part.  Parts of a single order are dropped
     first.  Orders of up to `large` parts are expanded to pairs.  Larger ones
     would square, so they only count for pairs that occur elsewhere too: in a smaller order, or
     in what two large orders have in common, all of whose pairs belong to the result.
+    The number of tasks follows the number of pairs, so a task needs the same memory for any number of orders.
     """
     frequent = items.groupBy("part").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("part")
     sizes = items.groupBy("order").agg(F.count(F.lit(1)).alias("size"))
+    pairs = F.when(F.col("size") <= large, F.col("size") * (F.col("size") - 1) / 2)
+    total = sizes.agg(F.coalesce(F.sum(pairs), F.lit(0.0)).alias("pairs"), F.max("size").alias("largest")).first()
+    tasks = int(total.pairs // task_pairs) + 1
     kept = items.join(frequent, "part", "left_semi").join(sizes, "order")
-    small = (kept.where(F.col("size") <= large).groupBy("order").agg(F.sort_array(F.collect_list("part")).alias("parts"))
-             .select(_pairs("parts")).groupBy("part_a", "part_b").agg(F.count(F.lit(1)).alias("orders")))
+    small = (kept.where(F.col("size") <= large).repartition(tasks, "order")
+             .groupBy("order").agg(F.sort_array(F.collect_list("part")).alias("parts")).select(_pairs("parts"))
+             .repartition(tasks, "part_a", "part_b").groupBy("part_a", "part_b").agg(F.count(F.lit(1)).alias("orders")))
+    if (total.largest or 0) <= large:
+        return small.where("orders > 1")
 
     big = kept.where(F.col("size") > large).select("order", "part")
     first, second = big.select("part", F.col("order").alias("one")), big.select("part", F.col("order").alias("other"))
@@ -41,7 +50,7 @@ def pairs_in_two_orders(items: DataFrame, large: int = LARGE_ORDER) -> DataFrame
     with_a = wanted.join(big.withColumnRenamed("part", "part_a"), "part_a")
     in_large = (with_a.join(big.withColumnRenamed("part", "part_b"), ["order", "part_b"])
                 .groupBy("part_a", "part_b").agg(F.count(F.lit(1)).alias("orders")))
-    return (small.unionByName(in_large).groupBy("part_a", "part_b").agg(F.sum("orders").alias("orders"))
+    return (small.unionByName(in_large).repartition(tasks, "part_a", "part_b").groupBy("part_a", "part_b").agg(F.sum("orders").alias("orders"))
             .where("orders > 1"))
 
 

@@ -63,6 +63,13 @@ def test_pairs_of_parts_with_large_orders(spark, large):
     assert found == {pair: n for pair, n in counts.items() if n > 1}
 
 
+def test_pairs_of_parts_are_counted_by_as_many_tasks_as_they_need(spark):
+    items = spark.range(4000).selectExpr("id div 5 as order", "id % 10 as part")
+    pairs = order_reports.pairs_in_two_orders(items, task_pairs=400)
+    assert pairs.rdd.getNumPartitions() >= 20
+    assert {r.orders for r in pairs.collect()} == {400} and pairs.count() == 20
+
+
 def test_distinct_users_stay_within_their_bound(spark, tables_dir):
     events = read_table(spark, tables_dir, EVENTS).toPandas().dropna(subset=["user_id", "ts"])
     events["day"] = events.ts.dt.date
