@@ -26,6 +26,8 @@ NUMERIC_ATTRIBUTES = (
     "acreage", "land_value", "building_value", "total_value", "year_built", "bedrooms", "full_bath", "half_bath",
 )
 CATEGORIES = ("land_use", "city", "tax_district")
+#: A value is frequent if more than one of this many training rows has it, so there are fewer frequent values than this.
+FREQUENT = 10_000
 
 
 def sale_features(df: DataFrame, with_price: bool = False) -> DataFrame:
@@ -48,6 +50,23 @@ def sale_features(df: DataFrame, with_price: bool = False) -> DataFrame:
     return out.withColumn("tax_district", F.coalesce("tax_district", F.lit("UNKNOWN")))
 
 
+def look_up(rows: DataFrame, table: DataFrame, key: str, column: str) -> DataFrame:
+    """Add to each row the `column` that `table` has for its `key`, or NULL.
+
+    `table` has one row per key with a boolean `frequent`.  Frequent keys are sent to
+    all tasks, as a single one may have most of the rows; only the rows of other keys meet by key.
+    """
+    known = rows.join(F.broadcast(table.where("frequent").select(key, F.col(column).alias("_frequent"))), key, "left")
+    others = table.where("not frequent")
+    if others.isEmpty():
+        return known.withColumnRenamed("_frequent", column)
+    # Rows that have their value already are spread by their ids.
+    spread = F.when(F.col("_frequent").isNull(), F.xxhash64(key)).otherwise(F.xxhash64("unique_id"))
+    return (known.withColumn("_spread", spread)
+            .join(others.select(key, column, F.xxhash64(key).alias("_spread")), [key, "_spread"], "left")
+            .withColumn(column, F.coalesce("_frequent", column)).drop("_frequent", "_spread"))
+
+
 @dataclass
 class CategoryMeans:
     """The average label of each category value among the training rows, drawn towards the overall average if rare."""
@@ -58,7 +77,7 @@ class CategoryMeans:
     def add_to(self, rows: DataFrame) -> DataFrame:
         """Add a column m_<category> for each category; values not seen in training get the overall average."""
         for c, means in self.tables.items():
-            rows = rows.join(means, c, "left").withColumn(f"m_{c}", F.coalesce(f"m_{c}", F.lit(self.overall)))
+            rows = look_up(rows, means, c, f"m_{c}").withColumn(f"m_{c}", F.coalesce(f"m_{c}", F.lit(self.overall)))
         return rows
 
 
@@ -67,8 +86,9 @@ def category_means(data: DataFrame, label: str = "label", weight: float = 100.0)
 
     The tables stay DataFrames and are joined to rows, so any number of values will do.
     """
-    overall = data.agg(F.coalesce(F.avg(label), F.lit(0.0))).first()[0]
-    means = {c: data.groupBy(c).agg(((F.sum(label) + overall * weight) / (F.count(label) + weight)).alias(f"m_{c}")).checkpoint()
+    overall, n = data.agg(F.coalesce(F.avg(label), F.lit(0.0)), F.count(F.lit(1))).first()
+    mean = (F.sum(label) + overall * weight) / (F.count(label) + weight)
+    means = {c: data.groupBy(c).agg(mean.alias(f"m_{c}"), (F.count(F.lit(1)) > n / FREQUENT).alias("frequent")).checkpoint()
              for c in CATEGORIES}
     return CategoryMeans(means, overall)
 
@@ -107,9 +127,10 @@ def fit_price_model(
 ) -> SegmentMedianModel:
     ensure_checkpoint_dir(train.sparkSession)
     data = sale_features(train)
-    class_medians = exact_median(data, ["land_use"], "sale_price", "class_median").checkpoint()
+    frequent = data.groupBy("land_use").agg((F.count(F.lit(1)) > data.count() / FREQUENT).alias("frequent"))
+    class_medians = exact_median(data, ["land_use"], "sale_price", "class_median").join(frequent, "land_use").checkpoint()
     overall = exact_median(data.withColumn("_all", F.lit(0)), ["_all"], "sale_price", "m").first()["m"]
-    data = (data.join(class_medians, "land_use")
+    data = (look_up(data, class_medians, "land_use", "class_median")
             .withColumn("label", F.log(F.col("sale_price") / F.col("class_median"))))
     categories = category_means(data)
     # Written once; the count, each pass of the tree and the leaf medians read them.
@@ -132,8 +153,8 @@ def predict_price(model: SegmentMedianModel, rows: DataFrame) -> DataFrame:
     scored = model.pipeline.transform(model.categories.add_to(sale_features(rows))).select("unique_id", "land_use", "leaf")
     base = F.coalesce(F.col("class_median"), F.lit(model.overall_median))
     price = base * F.exp(F.coalesce(F.col("shift"), F.lit(0.0)))
-    # The leaf table has at most 2**max_depth rows; the class table is left to the planner.
-    return (scored.join(model.class_medians, "land_use", "left")
+    # The leaf table has at most 2**max_depth rows.
+    return (look_up(scored, model.class_medians, "land_use", "class_median")
             .join(F.broadcast(model.leaf_shifts), "leaf", "left")
             .select("unique_id", F.greatest(price, F.lit(1.0)).alias("predicted_price")))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from panelprep.operators import models
 from panelprep.plans import sales_models
 from panelprep.sources.feeds import read_property_sales
 
@@ -50,3 +51,19 @@ def test_models_take_any_number_of_cities(spark, tables_dir, scratch):
     expected = read_property_sales(spark, many).where(F.year("sale_date") == 2019).count()
     assert sales_models.sale_price_model(spark, many).count() == expected
     assert sales_models.vacant_land_classifier(spark, many).count() == expected
+
+
+def test_rows_of_a_frequent_category_stay_in_several_tasks(spark):
+    rows = spark.range(8000).selectExpr("id as unique_id", "if(id % 10 = 0, concat('C', id), if(id % 10 = 1, 'new', 'A')) as city")
+    table = rows.where("city <> 'new'").groupBy("city").agg(F.max("unique_id").alias("highest")).withColumn("frequent", F.col("city") == "A")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = models.look_up(rows, table, "city", "highest").withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(found) == 8000
+    assert all(r.highest == {"A": 7999, "new": None}.get(r.city, r.unique_id) for r in found)
+    tasks = [r.task for r in found if r.city == "A"]
+    assert max(tasks.count(task) for task in set(tasks)) < len(tasks) / 2
