@@ -115,6 +115,23 @@ def test_repeated_passages_around_a_line_that_hundreds_of_documents_have(spark,
     assert {(r.doc_id, r.first_doc_id) for r in repeated_passages(docs).collect()} == expected
 
 
+@pytest.mark.parametrize("group", [100, 10_000])
+def test_repeated_passages_with_a_changed_word_beside_a_line_that_hundreds_of_documents_have(spark, monkeypatch, group):
+    """Every text has the same line of 42 words; some also share the nine words behind it, the first of them replaced."""
+    monkeypatch.setattr("panelprep.llm.repeated_passages.GROUP", group)
+    rnd, texts, expected = random.Random(9), {}, set()
+    line = made_up(rnd, 42)
+    for i in range(0, 600, 2):
+        behind = made_up(rnd, 9)
+        texts[i] = made_up(rnd, 60) + line + behind + made_up(rnd, 50)
+        texts[i + 1] = made_up(rnd, 60) + line + made_up(rnd, 60)
+        if i % 10 == 0:
+            texts[i + 1] = made_up(rnd, 50) + line + ["other", *behind[1:]] + made_up(rnd, 50)
+            expected.add((i + 1, i))
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    assert {(r.doc_id, r.first_doc_id) for r in repeated_passages(docs).collect()} == expected
+
+
 @pytest.mark.parametrize(("size", "change"), [(60, "added"), (80, "missing")])
 def test_repeated_passages_with_an_added_or_missing_word(spark, size, change):
     rnd, texts = random.Random(size), {}
