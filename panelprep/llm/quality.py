@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelprep.llm.word_hashes import shingles, words
-from panelprep.llm.workers import share_package
+from panelprep.llm.workers import release_memory, share_package
 
 #: Score from which a text counts as good.
 ACCEPTED = 0.7
@@ -68,6 +68,7 @@ def statistics_column(text: str) -> Column:
 
     def describe(texts: pa.Array) -> pa.Array:
         rows = statistics(texts)
+        release_memory()
         return pa.array([None if np.isnan(row[0]) else row for row in rows], pa.list_(pa.float64()))
 
     return F.arrow_udf(describe, T.ArrayType(T.DoubleType()))(text)
@@ -141,6 +142,7 @@ def score_column(model: QualityModel, text: str) -> Column:
 
     def score(texts: pa.Array) -> pa.Array:
         odds = model.log_odds(statistics(texts))
+        release_memory()
         return pa.array(np.nan_to_num(1 / (1 + np.exp(-np.clip(odds, -500, 500)))))
 
     return F.arrow_udf(score, T.DoubleType())(text)

@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from panelprep.llm.storage import stored
 from panelprep.llm.word_hashes import mix, shingles, words
-from panelprep.llm.workers import share_package
+from panelprep.llm.workers import release_memory, share_package
 from panelprep.operators.graph import connected_components
 
 #: Keys of a set in each of its two bands.  Two sets just at the threshold agree on a part with a probability
@@ -92,6 +92,7 @@ def shingle_sets(docs: DataFrame, k: int, threshold: float) -> DataFrame:
                 [batch["doc_id"], pa.array(n, pa.int64()), pa.array(a, pa.int64()), pa.array(b, pa.int64()),
                  pa.array(signature, longs), pa.array(keys, longs)],
                 ["doc_id", "n_shingles", "sum_a", "sum_b", "signature", "keys"])
+            release_memory()
 
     return docs.select("doc_id", "text").mapInArrow(
         lambda batches: describe(b for b in batches if b.num_rows),
@@ -110,20 +111,12 @@ def _can_link(threshold: float) -> Column:
 def _links(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The pairs (src, dst) whose shingle arrays reach the threshold."""
     percent = round(threshold * 100)
-
-    def linked(left: pa.Array, right: pa.Array) -> pa.Array:
-        out = []
-        for a, b in zip(left, right, strict=True):
-            a, b = a.values.to_numpy(), b.values.to_numpy()
-            both = len(np.intersect1d(a, b, assume_unique=True))
-            out.append(100 * both >= percent * (len(a) + len(b) - both))
-        return pa.array(out, pa.bool_())
-
-    share_package()
     left = sets.select(F.col("doc_id").alias("src"), F.col("hashes").alias("left"))
     right = sets.select(F.col("doc_id").alias("dst"), F.col("hashes").alias("right"))
+    # Long arrays are compared row by row; batches of them for a Python worker would take memory on both sides.
+    both = F.size(F.array_intersect("left", "right")).cast("long")
     return (pairs.join(left, "src").join(right, "dst")
-            .where(F.arrow_udf(linked, T.BooleanType())("left", "right")).select("src", "dst"))
+            .where((100 + percent) * both >= percent * (F.size("left").cast("long") + F.size("right"))).select("src", "dst"))
 
 
 def _side(tiles: DataFrame, side: str) -> DataFrame:
@@ -155,7 +148,9 @@ def similar_documents(docs: DataFrame, k: int = 5, threshold: float = 0.8) -> Da
     share_package()
 
     def hashes(texts: pa.Array) -> pa.Array:
-        return pa.array([s.view("i8") for s in _sets(texts, k)], pa.list_(pa.int64()))
+        found = pa.array([s.view("i8") for s in _sets(texts, k)], pa.list_(pa.int64()))
+        release_memory()
+        return found
 
     sets = stored(docs.select("doc_id", "text").join(in_tiles, "doc_id", "left_semi")
                   .select("doc_id", F.arrow_udf(hashes, T.ArrayType(T.LongType()))("text").alias("hashes"))

@@ -11,7 +11,7 @@ import pytest
 
 from panelprep.llm.benchmark_overlap import benchmark_overlaps, without_benchmark
 from panelprep.llm.repeated_passages import compact_windows, repeated_passages, without_repeats
-from panelprep.llm.similar_documents import similar_documents
+from panelprep.llm.similar_documents import _links, similar_documents
 from panelprep.llm.vector_links import learn_rotation, table_layout, vector_links
 
 WORDS = [f"w{i}" for i in range(400)]
@@ -55,6 +55,13 @@ def test_similar_documents_equal_all_pairs(spark, odd_docs, k, threshold):
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == {(i, len(s), label[i]) for i, s in rows.items()}
 
 
+def test_shingle_arrays_are_compared_without_python_workers(spark):
+    sets = spark.createDataFrame([(1, [*range(19)]), (2, [*range(1, 20)]), (3, [*range(2, 21)])], "doc_id long, hashes array<long>")
+    found = _links(spark.createDataFrame([(1, 2), (1, 3)], "src long, dst long"), sets, 0.9)
+    assert [tuple(row) for row in found.collect()] == [(1, 2)]
+    assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_compact_windows_equal_all_stretches():
     rnd = random.Random(3)
     for _ in range(200):
