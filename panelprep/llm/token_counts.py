@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ def tokenizer_version(path: str) -> str:
 
 def _length_column(text: str, tokenizer: str) -> Column:
     def count(texts: pa.Array) -> pa.Array:
-        return pa.array([len(ids) // 4 for ids in encode_all(texts, tokenizer)], pa.int64())
+        return pa.array(np.diff(encode_all(texts, tokenizer)[1]))
 
     share_package()
     return F.arrow_udf(count, T.LongType())(text)

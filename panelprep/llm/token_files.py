@@ -22,40 +22,79 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelprep.llm.storage import stored
-from panelprep.llm.tokens import encode_all, pack
+from panelprep.llm.tokens import encode_all
 from panelprep.llm.workers import share_package
 
 #: Byte counts (1 to 4) of the four ranks that each control byte describes.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype("u1") + 1
 
 
-def pack_ranks(ranks: np.ndarray) -> tuple[bytes, bytes]:
-    """Control bytes and data bytes of a document's ranks."""
+def as_binary(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """One byte string for the values ends[i] to ends[i + 1] of each row i."""
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [
+        None, pa.py_buffer((ends * values.itemsize).astype("i4")), pa.py_buffer(values)])
+
+
+def values_of(rows: pa.Array, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in a column of byte strings without nulls, one after another, and the ends of each row's."""
+    ends = np.frombuffer(rows.buffers()[1], "i4")[rows.offset:rows.offset + len(rows) + 1].astype("i8")
+    octets = np.frombuffer(rows.buffers()[2] or b"", "u1")[ends[0]:ends[-1]]
+    return octets.view(kind), (ends - ends[0]) // np.dtype(kind).itemsize
+
+
+def _places(ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the ranks of each document stand when every document begins at a new control byte; ends of the control bytes."""
+    sizes = np.diff(ends)
+    control_ends = np.concatenate([np.zeros(1, "i8"), np.cumsum(-(-sizes // 4))])
+    return np.arange(ends[-1]) + np.repeat(4 * control_ends[:-1] - ends[:-1], sizes), control_ends
+
+
+def pack_all(ranks: np.ndarray, ends: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """Control bytes and data bytes of each document; document d has ranks ends[d] to ends[d + 1]."""
     ranks = ranks.astype("<u4")
     extra = (ranks >= 1 << 8).astype("u1") + (ranks >= 1 << 16) + (ranks >= 1 << 24)
-    fours = np.zeros(-(-len(ranks) // 4) * 4, "u1")
-    fours[:len(ranks)] = extra
+    places, control_ends = _places(ends)
+    fours = np.zeros(4 * control_ends[-1], "u1")
+    fours[places] = extra
     control = fours.reshape(-1, 4) @ np.array([1, 4, 16, 64], "u1")
-    data = ranks.view("u1").reshape(-1, 4)[np.arange(4) <= extra[:, None]]
-    return control.astype("u1").tobytes(), data.tobytes()
+    data = ranks.view("u1").reshape(-1, 4)[np.arange(4, dtype="u1") <= extra[:, None]]
+    data_ends = np.concatenate([np.zeros(1, "i8"), np.cumsum(extra + np.int64(1))])[ends]
+    return as_binary(control, control_ends), as_binary(data, data_ends)
 
 
-def unpack_ranks(control: bytes, data: bytes, n: int) -> np.ndarray:
-    """The `n` ranks of a document."""
-    lengths = LENGTHS[np.frombuffer(control, "u1")].reshape(-1)[:n]
+def unpack_all(control: pa.Array, data: pa.Array, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ranks of all documents, `sizes` of each, and their ends."""
+    ends = np.concatenate([np.zeros(1, "i8"), np.cumsum(sizes)])
+    lengths = LENGTHS[values_of(control, "u1")[0]].reshape(-1)[_places(ends)[0]]
     starts = np.cumsum(lengths, dtype="i8") - lengths
-    octets = np.concatenate([np.frombuffer(data, "u1"), np.zeros(3, "u1")])
+    octets = np.concatenate([values_of(data, "u1")[0], np.zeros(3, "u1")])
     ranks = octets[starts].astype("u4")
     for k in (1, 2, 3):
         longer = np.flatnonzero(lengths > k)
         ranks[longer] |= octets[starts[longer] + k].astype("u4") << np.uint32(8 * k)
-    return ranks
+    return ranks, ends
+
+
+def pack_ranks(ranks: np.ndarray) -> tuple[bytes, bytes]:
+    """Control bytes and data bytes of one document's ranks."""
+    control, data = pack_all(ranks, np.array([0, len(ranks)]))
+    return control[0].as_py(), data[0].as_py()
+
+
+def unpack_ranks(control: bytes, data: bytes, n: int) -> np.ndarray:
+    """The `n` ranks of one document."""
+    return unpack_all(pa.array([control]), pa.array([data]), np.array([n]))[0]
 
 
 def _encoded(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """doc_id and its ids with the end id, as 32-bit numbers in a byte string."""
     def encode(texts: pa.Array) -> pa.Array:
-        return pa.array([ids + pack([end_id]) for ids in encode_all(texts, tokenizer)], pa.binary())
+        ids, ends = encode_all(texts, tokenizer)
+        ends = ends + np.arange(len(ends))
+        with_end, is_end = np.full(ends[-1], end_id, "<u4"), np.zeros(ends[-1], bool)
+        is_end[ends[1:] - 1] = True
+        with_end[~is_end] = ids
+        return as_binary(with_end, ends)
 
     share_package()
     return docs.select("doc_id", F.arrow_udf(encode, T.BinaryType())("text").alias("ids"))
@@ -66,7 +105,7 @@ def _ids_by_frequency(encoded: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, "i8")
         for batch in batches:
-            counts = np.bincount(np.frombuffer(b"".join(batch["ids"].to_pylist()), "<u4"), minlength=len(total))
+            counts = np.bincount(values_of(batch["ids"], "<u4")[0], minlength=len(total))
             counts[:len(total)] += total
             total = counts
         ids = np.flatnonzero(total)
@@ -90,12 +129,9 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
 
     def to_ranks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = [np.frombuffer(ids, "<u4") for ids in batch["ids"].to_pylist()]
-            packed = [pack_ranks(rank_of[ids]) for ids in lists]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([len(ids) for ids in lists], pa.int64()),
-                 pa.array([c for c, _ in packed], pa.binary()), pa.array([d for _, d in packed], pa.binary())],
-                ["doc_id", "n_tokens", "control", "data"])
+            ids, ends = values_of(batch["ids"], "<u4")
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(np.diff(ends)), *pack_all(rank_of[ids], ends)],
+                                             ["doc_id", "n_tokens", "control", "data"])
 
     def add_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = 0
@@ -124,8 +160,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     def to_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = zip(*(batch[c].to_pylist() for c in ("control", "data", "n_tokens")), strict=True)
-            ids = pa.array([by_rank[unpack_ranks(*row)].astype("<u4").tobytes() for row in rows], pa.binary())
+            ranks, ends = unpack_all(batch["control"], batch["data"], batch["n_tokens"].to_numpy())
+            ids = as_binary(by_rank[ranks], ends)
             yield pa.RecordBatch.from_arrays(
                 [*(batch[c] for c in ("doc_id", "part", "start_in_part", "n_tokens")), ids],
                 ["doc_id", "part", "start_in_part", "n_tokens", "ids"])

@@ -3,8 +3,9 @@
 Some byte pairs never stand next to each other inside any token of a
 vocabulary.  No merge can cross such a pair, so it is a certain cut: the
 fragments on either side are encoded on their own and their ids concatenated.
-White space is such a cut as well, so a text falls into short pieces, most of
-which a task has met before and takes from its memory.
+White space is such a cut as well, so texts fall into short pieces.  The pieces of
+a batch are numbered by Arrow, each different one is encoded once unless a batch
+before had it too, and the ids are gathered by number.
 
 The tokenizer is a JSON file of the ``tokenizers`` library with a byte-level
 BPE model.  Results equal the library's own, special tokens in the text
@@ -22,13 +23,14 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer, models
 
-from panelprep.llm.workers import share_package
+from panelprep.llm.workers import release_memory, share_package
 
 #: Unicode white space, as the tokenizers see it.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -38,6 +40,10 @@ SPLIT_ONLY = "\x1c\x1d\x1e\x1f"
 BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Pieces that a Python worker remembers, about 130 bytes each, and the longest piece worth it.
 MEMORY, LONGEST = 150_000, 48
+#: Pieces remembered from batch to batch, about 35 bytes each, and pieces whose ids are gathered at once.
+KNOWN, GATHERED = 1_000_000, 500_000
+#: Stands between the ids of different pieces that are encoded together.
+BETWEEN = 2**32 - 1
 
 
 def byte_letters() -> list[str]:
@@ -49,7 +55,6 @@ def byte_letters() -> list[str]:
 
 #: Below this letter, texts are in normal form C and letters have one lower-case form in every library.
 LATIN_END = "\u0250"
-BEYOND_LATIN = re.compile(f"[{LATIN_END}-\U0010ffff]")
 #: A space with white space on both sides is no certain cut where white space is encoded.
 INNER_SPACE = regex.compile(f"[{SPACE}] [{SPACE}]")
 
@@ -88,6 +93,23 @@ class _Memory(dict):
         return value
 
 
+def joined_rows(rows: pa.Array, separator: str | bytes) -> str | bytes:
+    """All strings of a column in one, with a separator behind each but the last."""
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows), separator)[0].as_py()
+
+
+def gathered(values: np.ndarray, ends: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Values of the given rows one after another, and their ends; row r has values ends[r] to ends[r + 1]."""
+    sizes = np.diff(ends)[rows]
+    new_ends = np.concatenate([np.zeros(1, "i8"), np.cumsum(sizes, dtype="i8")])
+    out = np.empty(new_ends[-1], values.dtype)
+    for at in range(0, len(rows), GATHERED):
+        some, n = rows[at:at + GATHERED], sizes[at:at + GATHERED]
+        begin, end = new_ends[at], new_ends[at + len(some)]
+        out[begin:end] = values[np.arange(begin, end) + np.repeat(ends[some] - new_ends[at:at + len(some)], n)]
+    return out, new_ends
+
+
 class BoundaryEncoder:
     """Encodes texts to token ids, given as little-endian 32-bit numbers in a byte string."""
 
@@ -107,13 +129,19 @@ class BoundaryEncoder:
         split = [p for p in (spec["pre_tokenizer"] or {}).get("pretokenizers", []) if p["type"] == "Split"]
         self.drops_space = bool(split)
         self.words = regex.compile(split[0]["pattern"]["Regex"] if split else BYTE_LEVEL_WORDS)
-        self.latin_words = latin_pattern(self.words.pattern) if self.drops_space else self.words
+        if self.drops_space:
+            self.latin_words = re.compile("\n|" + latin_pattern(self.words.pattern).pattern)
+            letters = byte_letters()
+            self.joined = np.array([[(a, b) in self.inside for b in letters] for a in letters])
+            # A word's last fragment holds the space behind it.
+            self.joined[:, 32], self.joined[32] = True, False
+            self.beyond_latin = "|".join([f"[{SPLIT_ONLY}{LATIN_END}-\U0010ffff]", *map(re.escape, special)])
         self.letters = str.maketrans(dict(enumerate(byte_letters())))
-        self.spaced = regex.compile(f"[^{SPACE}]+" if self.drops_space else f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+        self.spaced = regex.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
         self.tokens = [self.library.id_to_token(i) or "" for i in range(self.library.get_vocab_size())]
         self.known_words = _Memory(self.encode_word)
-        self.known_latin = _Memory(lambda word: self.encode_word(self.in_byte_letters(word)))
-        self.known_pieces = _Memory(self.encode_piece if self.drops_space else lambda piece: self.encode_piece(" " + piece))
+        self.after_space = _Memory(lambda piece: self.encode_piece(" " + piece))
+        self.pieces, self.piece_ids, self.piece_ends = pa.array([], pa.string()), np.zeros(0, "<u4"), np.zeros(1, "i8")
 
     def in_byte_letters(self, word: str) -> str:
         return word.encode().decode("latin-1").translate(self.letters)
@@ -145,19 +173,88 @@ class BoundaryEncoder:
             found = [word for word, _ in self.library.pre_tokenizer.pre_tokenize_str(text)]
         return b"".join([self.known_words[word] for word in found])
 
-    def encode(self, text: str | None) -> bytes:
-        """Ids of a whole text; none for an empty or missing one."""
-        if not text:
-            return b""
-        if any(c in text for c in SPLIT_ONLY) or not self.drops_space and INNER_SPACE.search(text):
+    def encode_words(self, words: list[str]) -> np.ndarray:
+        """Ids of words, all cut at once where no token can reach across; BETWEEN for a line end."""
+        octets = np.frombuffer(" ".join([*words, ""]).encode(), "u1")
+        cuts = np.flatnonzero(~self.joined[octets[:-1], octets[1:]]) + 1
+        starts = np.concatenate([np.zeros(1, "i4"), cuts, np.full(1, len(octets))]).astype("i4") if len(octets) else np.zeros(1, "i4")
+        fragments = pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(octets)])
+        numbered = fragments.dictionary_encode()
+        different = joined_rows(numbered.dictionary, b"\t").decode("latin-1").translate(self.letters)
+        tab, space, line_end = (self.letters[ord(c)] for c in ("\t", " ", "\n"))
+        inner, final, ids, ends = self.inner.tokenize, self.final.tokenize, [], [0]
+        for fragment in different.split(tab) if different else []:
+            if fragment[-1] != space:
+                ids += [token.id for token in inner(fragment)]
+            elif fragment[0] != line_end:
+                ids += [token.id for token in final(fragment[:-1])]
+            else:
+                ids.append(BETWEEN)
+            ends.append(len(ids))
+        return gathered(np.array(ids, "<u4"), np.array(ends), numbered.indices.to_numpy())[0]
+
+    def encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of different pieces without white space, one after another, and their ends."""
+        odd = pc.match_substring_regex(pieces, self.beyond_latin)
+        latin = pieces.filter(pc.invert(odd))
+        # No word reaches across white space, so the words of all pieces are found in one go.
+        text = joined_rows(latin, "\n") + "\n" if len(latin) else ""
+        ids = self.encode_words(self.latin_words.findall(text.lower()))
+        between = np.flatnonzero(ids == BETWEEN)
+        others = [self.encode_piece(piece) for piece in pieces.filter(odd).to_pylist()]
+        sizes = [np.diff(between, prepend=-1) - 1, np.array([len(x) // 4 for x in others], "i8")]
+        ends = np.cumsum(np.concatenate([np.zeros(1, "i8"), *sizes]))
+        ids = np.concatenate([ids[ids != BETWEEN], np.frombuffer(b"".join(others), "<u4")])
+        place, is_odd = np.empty(len(pieces), "i8"), odd.to_numpy(zero_copy_only=False)
+        place[~is_odd], place[is_odd] = np.arange(len(latin)), len(latin) + np.arange(len(others))
+        return gathered(ids, ends, place)
+
+    def encode_known(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """`encode_pieces`, with what was remembered from earlier calls."""
+        at = pc.index_in(pieces, self.pieces)
+        new = pieces.filter(at.is_null())
+        new_ids, new_ends = self.encode_pieces(new)
+        all_ids = np.concatenate([self.piece_ids, new_ids])
+        all_ends = np.concatenate([self.piece_ends, self.piece_ends[-1] + new_ends[1:]])
+        rows = at.fill_null(-1).to_numpy(zero_copy_only=False).astype("i8")
+        rows[rows < 0] = len(self.pieces) + np.arange(len(new))
+        ids, ends = gathered(all_ids, all_ends, rows)
+        # When there are too many, those of this batch stay.
+        if len(self.pieces) + len(new) <= KNOWN:
+            kept, self.piece_ids, self.piece_ends = pa.concat_arrays([self.pieces, new]), all_ids, all_ends
+        else:
+            kept, self.piece_ids, self.piece_ends = pieces, ids, ends
+        short = pc.less_equal(pc.binary_length(kept), LONGEST)
+        if not pc.all(short).as_py():
+            rows = np.flatnonzero(short.to_numpy(zero_copy_only=False))
+            kept = kept.take(pa.array(rows))
+            self.piece_ids, self.piece_ends = gathered(self.piece_ids, self.piece_ends, rows)
+        self.pieces = kept
+        return ids, ends
+
+    def encode_spaced(self, text: str) -> bytes:
+        """Ids of a whole text where white space is encoded too."""
+        if any(c in text for c in SPLIT_ONLY) or INNER_SPACE.search(text):
             return b"".join([self.encode_piece(piece) for piece in self.spaced.findall(text)])
-        if self.drops_space:
-            if not BEYOND_LATIN.search(text) and not (self.special_texts and self.special_texts.search(text)):
-                # No word reaches across white space, so all words of the text are found in one go.
-                return b"".join(map(self.known_latin.__getitem__, self.latin_words.findall(text.lower())))
-            return b"".join(map(self.known_pieces.__getitem__, text.split()))
         first, *rest = text.split(" ")
-        return self.encode_piece(first) + b"".join(map(self.known_pieces.__getitem__, rest))
+        return self.encode_piece(first) + b"".join(map(self.after_space.__getitem__, rest))
+
+    def encode_all(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of whole texts, one after another, and their ends; a null text has none."""
+        texts = texts.fill_null("")
+        if not self.drops_space:
+            encoded = [self.encode_spaced(text.as_py()) for text in texts]
+            ends = np.cumsum([0, *(len(ids) // 4 for ids in encoded)])
+            return np.frombuffer(b"".join(encoded), "<u4"), ends
+        pieces = pc.ascii_split_whitespace(texts)
+        numbered = pieces.flatten().dictionary_encode()
+        ids, ends = gathered(*self.encode_known(numbered.dictionary), numbered.indices.to_numpy())
+        of_text = pieces.offsets.to_numpy()
+        return ids, ends[of_text - of_text[0]]
+
+    def encode(self, text: str | None) -> bytes:
+        """Ids of one text."""
+        return self.encode_all(pa.array([text], pa.string()))[0].tobytes()
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ids, special tokens included, as the library's decode gives it."""
@@ -172,28 +269,26 @@ def encoder(path: str) -> BoundaryEncoder:
     return BoundaryEncoder(path)
 
 
-def encode_all(texts: pa.Array, tokenizer: str) -> list[bytes]:
-    """Ids of a batch of texts.  What was remembered goes afterwards, so idle workers hold little memory."""
+def encode_all(texts: pa.Array, tokenizer: str) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of a batch of texts, one after another, and their ends: text t has ids ends[t] to ends[t + 1].
+
+    Most of what was remembered goes afterwards, so idle workers hold little memory.
+    """
     one = encoder(tokenizer)
-    encoded = [one.encode(t.as_py()) for t in texts]
-    for memory in (one.known_pieces, one.known_words, one.known_latin):
+    ids, ends = one.encode_all(texts)
+    for memory in (one.after_space, one.known_words):
         memory.clear()
         memory.older = {}
-    pa.default_memory_pool().release_unused()
-    return encoded
-
-
-def id_lists(encoded: list[bytes]) -> pa.Array:
-    """Encoded texts as an Arrow array of integer lists."""
-    ends = np.cumsum([0, *(len(ids) // 4 for ids in encoded)]).astype("i4")
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(encoded), "<i4")))
+    release_memory()
+    return ids, ends
 
 
 def encode_column(text: str, tokenizer: str) -> Column:
     """Token ids of a text column as array<int>; a null text has none."""
 
     def encode(texts: pa.Array) -> pa.Array:
-        return id_lists(encode_all(texts, tokenizer))
+        ids, ends = encode_all(texts, tokenizer)
+        return pa.ListArray.from_arrays(pa.array(ends.astype("i4")), pa.array(ids.view("i4")))
 
     share_package()
     return F.arrow_udf(encode, T.ArrayType(T.IntegerType()))(text)

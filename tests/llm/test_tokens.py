@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import regex
 from pyspark.sql import functions as F
@@ -29,6 +30,29 @@ def test_encoder_equals_library(tokenizer_dir, name):
         assert encoder.decode(found) == library.decode(ids, skip_special_tokens=False)
 
 
+def test_each_piece_is_encoded_once(tokenizer_dir, monkeypatch):
+    encoder, encoded = tokens.BoundaryEncoder(f"{tokenizer_dir}/{FILES[0]}"), []
+    encode = encoder.encode_pieces
+    monkeypatch.setattr(encoder, "encode_pieces", lambda pieces: encoded.extend(pieces.to_pylist()) or encode(pieces))
+    for texts in (["one two one", None, "two three"], ["three four", "one"]):
+        encoder.encode_all(pa.array(texts))
+    assert sorted(filter(None, encoded)) == ["four", "one", "three", "two"]
+
+
+def test_encoder_forgets_without_losing_ids(tokenizer_dir, monkeypatch):
+    monkeypatch.setattr(tokens, "KNOWN", 20)
+    monkeypatch.setattr(tokens, "GATHERED", 3)
+    path, rnd = f"{tokenizer_dir}/{FILES[0]}", random.Random(5)
+    library, encoder = Tokenizer.from_file(path), tokens.BoundaryEncoder(path)
+    some = ["don't", "Stop.", "x" * 60, "\u4e2d\u6587", "<|endoftext|>", "a\x1cb", *(f"w{i}" for i in range(30))]
+    for _ in range(40):
+        texts = pa.array([" ".join(rnd.choices(some, k=rnd.randrange(6))) for _ in range(5)])
+        ids, ends = encoder.encode_all(texts[1:])
+        for text, start, end in zip(texts.to_pylist()[1:], ends[:-1], ends[1:], strict=True):
+            assert ids[start:end].tolist() == library.encode(text, add_special_tokens=False).ids
+        assert len(encoder.pieces) <= 20 + len(some)
+
+
 def test_columns_encode_and_decode_odd_rows(spark, odd_docs, tokenizer_dir):
     path = f"{tokenizer_dir}/{FILES[1]}"
     ids = odd_docs.select("text", tokens.encode_column("text", path).alias("ids"))
