@@ -247,9 +247,10 @@ class BoundaryEncoder:
             ends = np.cumsum([0, *(len(ids) // 4 for ids in encoded)])
             return np.frombuffer(b"".join(encoded), "<u4"), ends
         pieces = pc.ascii_split_whitespace(texts)
-        numbered = pieces.flatten().dictionary_encode()
+        numbered, of_text = pieces.flatten().dictionary_encode(), pieces.offsets.to_numpy()
+        # The split texts take as much memory as the batch and are not needed any more.
+        del pieces
         ids, ends = gathered(*self.encode_known(numbered.dictionary), numbered.indices.to_numpy())
-        of_text = pieces.offsets.to_numpy()
         return ids, ends[of_text - of_text[0]]
 
     def encode(self, text: str | None) -> bytes:
