@@ -17,8 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelprep.llm.tokens import encode_all
-from panelprep.llm.workers import share_package
+from panelprep.llm.tokens import column_of_ids
 from panelprep.sources.tables import try_read
 
 
@@ -29,11 +28,7 @@ def tokenizer_version(path: str) -> str:
 
 
 def _length_column(text: str, tokenizer: str) -> Column:
-    def count(texts: pa.Array) -> pa.Array:
-        return pa.array(np.diff(encode_all(texts, tokenizer)[1]))
-
-    share_package()
-    return F.arrow_udf(count, T.LongType())(text)
+    return column_of_ids(text, tokenizer, lambda ids, ends: pa.array(np.diff(ends)), T.LongType())
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, cache: str, limit: int = 512) -> DataFrame:

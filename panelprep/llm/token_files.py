@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelprep.llm.storage import stored
-from panelprep.llm.tokens import encode_all
+from panelprep.llm.tokens import column_of_ids
 from panelprep.llm.workers import share_package
 
 #: Byte counts (1 to 4) of the four ranks that each control byte describes.
@@ -88,16 +88,14 @@ def unpack_ranks(control: bytes, data: bytes, n: int) -> np.ndarray:
 
 def _encoded(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """doc_id and its ids with the end id, as 32-bit numbers in a byte string."""
-    def encode(texts: pa.Array) -> pa.Array:
-        ids, ends = encode_all(texts, tokenizer)
+    def add_ends(ids: np.ndarray, ends: np.ndarray) -> pa.Array:
         ends = ends + np.arange(len(ends))
         with_end, is_end = np.full(ends[-1], end_id, "<u4"), np.zeros(ends[-1], bool)
         is_end[ends[1:] - 1] = True
         with_end[~is_end] = ids
         return as_binary(with_end, ends)
 
-    share_package()
-    return docs.select("doc_id", F.arrow_udf(encode, T.BinaryType())("text").alias("ids"))
+    return docs.select("doc_id", column_of_ids("text", tokenizer, add_ends, T.BinaryType()).alias("ids"))
 
 
 def _ids_by_frequency(encoded: DataFrame) -> np.ndarray:

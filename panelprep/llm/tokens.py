@@ -3,9 +3,10 @@
 Some byte pairs never stand next to each other inside any token of a
 vocabulary.  No merge can cross such a pair, so it is a certain cut: the
 fragments on either side are encoded on their own and their ids concatenated.
-White space is such a cut as well, so texts fall into short pieces.  The pieces of
-a batch are numbered by Arrow, each different one is encoded once unless a batch
-before had it too, and the ids are gathered by number.
+White space is such a cut as well, so texts fall into short pieces.  A worker
+goes through each batch in parts, so its memory follows the length of a part, not
+that of the batch.  The pieces of a part are numbered by Arrow, each different one is
+encoded once unless a part before had it too, and the ids are gathered by number.
 
 The tokenizer is a JSON file of the ``tokenizers`` library with a byte-level
 BPE model.  Results equal the library's own, special tokens in the text
@@ -18,8 +19,9 @@ import json
 import re
 import struct
 import unicodedata
+from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -40,8 +42,10 @@ SPLIT_ONLY = "\x1c\x1d\x1e\x1f"
 BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Pieces that a Python worker remembers, about 130 bytes each, and the longest piece worth it.
 MEMORY, LONGEST = 150_000, 48
-#: Pieces remembered from batch to batch, about 35 bytes each, and pieces whose ids are gathered at once.
-KNOWN, GATHERED = 1_000_000, 500_000
+#: Pieces remembered from part to part, about 35 bytes each, and pieces whose ids are gathered at once.
+KNOWN, GATHERED = 400_000, 500_000
+#: Bytes of text, or ids, that a Python worker handles at once.
+PART = 4_000_000
 #: Stands between the ids of different pieces that are encoded together.
 BETWEEN = 2**32 - 1
 
@@ -98,6 +102,14 @@ def joined_rows(rows: pa.Array, separator: str | bytes) -> str | bytes:
     return pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows), separator)[0].as_py()
 
 
+def in_parts(rows: pa.Array) -> Iterator[pa.Array]:
+    """A batch of texts or lists in parts, none longer than PART and one row more."""
+    sizes = pc.list_value_length(rows) if pa.types.is_list(rows.type) else pc.binary_length(rows)
+    part = np.cumsum(sizes.fill_null(0).to_numpy(), dtype="i8") // PART
+    for start, end in pairwise([0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(rows)]):
+        yield rows[start:end]
+
+
 def gathered(values: np.ndarray, ends: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Values of the given rows one after another, and their ends; row r has values ends[r] to ends[r + 1]."""
     sizes = np.diff(ends)[rows]
@@ -110,11 +122,25 @@ def gathered(values: np.ndarray, ends: np.ndarray, rows: np.ndarray) -> tuple[np
     return out, new_ends
 
 
-class BoundaryEncoder:
-    """Encodes texts to token ids, given as little-endian 32-bit numbers in a byte string."""
+class Decoder:
+    """Gives the text of token ids."""
 
     def __init__(self, path: str):
         self.library = Tokenizer.from_file(path)
+        self.tokens = [self.library.id_to_token(i) or "" for i in range(self.library.get_vocab_size())]
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of ids, special tokens included, as the library's decode gives it."""
+        if self.library.decoder is None:
+            return " ".join(map(self.tokens.__getitem__, ids.tolist()))
+        return self.library.decode(ids.tolist(), skip_special_tokens=False)
+
+
+class BoundaryEncoder(Decoder):
+    """Encodes texts to token ids, given as little-endian 32-bit numbers in a byte string."""
+
+    def __init__(self, path: str):
+        super().__init__(path)
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         model = spec["model"]
@@ -138,7 +164,6 @@ class BoundaryEncoder:
             self.beyond_latin = "|".join([f"[{SPLIT_ONLY}{LATIN_END}-\U0010ffff]", *map(re.escape, special)])
         self.letters = str.maketrans(dict(enumerate(byte_letters())))
         self.spaced = regex.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-        self.tokens = [self.library.id_to_token(i) or "" for i in range(self.library.get_vocab_size())]
         self.known_words = _Memory(self.encode_word)
         self.after_space = _Memory(lambda piece: self.encode_piece(" " + piece))
         self.pieces, self.piece_ids, self.piece_ends = pa.array([], pa.string()), np.zeros(0, "<u4"), np.zeros(1, "i8")
@@ -219,7 +244,7 @@ class BoundaryEncoder:
         rows = at.fill_null(-1).to_numpy(zero_copy_only=False).astype("i8")
         rows[rows < 0] = len(self.pieces) + np.arange(len(new))
         ids, ends = gathered(all_ids, all_ends, rows)
-        # When there are too many, those of this batch stay.
+        # When there are too many, those of this call stay.
         if len(self.pieces) + len(new) <= KNOWN:
             kept, self.piece_ids, self.piece_ends = pa.concat_arrays([self.pieces, new]), all_ids, all_ends
         else:
@@ -248,7 +273,7 @@ class BoundaryEncoder:
             return np.frombuffer(b"".join(encoded), "<u4"), ends
         pieces = pc.ascii_split_whitespace(texts)
         numbered, of_text = pieces.flatten().dictionary_encode(), pieces.offsets.to_numpy()
-        # The split texts take as much memory as the batch and are not needed any more.
+        # The split texts take as much memory as the texts and are not needed any more.
         del pieces
         ids, ends = gathered(*self.encode_known(numbered.dictionary), numbered.indices.to_numpy())
         return ids, ends[of_text - of_text[0]]
@@ -257,11 +282,12 @@ class BoundaryEncoder:
         """Ids of one text."""
         return self.encode_all(pa.array([text], pa.string()))[0].tobytes()
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of ids, special tokens included, as the library's decode gives it."""
-        if self.library.decoder is None:
-            return " ".join(map(self.tokens.__getitem__, ids.tolist()))
-        return self.library.decode(ids.tolist(), skip_special_tokens=False)
+    def forget(self) -> None:
+        """Let most of what was remembered go, so idle workers hold little memory."""
+        for memory in (self.after_space, self.known_words):
+            memory.clear()
+            memory.older = {}
+        release_memory()
 
 
 @lru_cache(maxsize=2)
@@ -270,37 +296,43 @@ def encoder(path: str) -> BoundaryEncoder:
     return BoundaryEncoder(path)
 
 
-def encode_all(texts: pa.Array, tokenizer: str) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of a batch of texts, one after another, and their ends: text t has ids ends[t] to ends[t + 1].
+@lru_cache(maxsize=2)
+def decoder(path: str) -> Decoder:
+    """The decoder of a tokenizer file, built once in each Python worker."""
+    return Decoder(path)
+
+
+def column_of_ids(text: str, tokenizer: str, make: Callable[[np.ndarray, np.ndarray], pa.Array], kind: T.DataType) -> Column:
+    """What `make` gives for the token ids of a text column; a null text has none.
 
-    Most of what was remembered goes afterwards, so idle workers hold little memory.
+    `make` gets the ids of some texts, one after another, and their ends: text t has ids ends[t] to ends[t + 1].
     """
-    one = encoder(tokenizer)
-    ids, ends = one.encode_all(texts)
-    for memory in (one.after_space, one.known_words):
-        memory.clear()
-        memory.older = {}
-    release_memory()
-    return ids, ends
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        one = encoder(tokenizer)
+        for ids, ends in map(one.encode_all, chain.from_iterable(map(in_parts, batches))):
+            yield make(ids, ends)
+        one.forget()
+
+    share_package()
+    return F.arrow_udf(encode, kind)(text)
 
 
 def encode_column(text: str, tokenizer: str) -> Column:
     """Token ids of a text column as array<int>; a null text has none."""
-
-    def encode(texts: pa.Array) -> pa.Array:
-        ids, ends = encode_all(texts, tokenizer)
+    def as_lists(ids: np.ndarray, ends: np.ndarray) -> pa.Array:
         return pa.ListArray.from_arrays(pa.array(ends.astype("i4")), pa.array(ids.view("i4")))
 
-    share_package()
-    return F.arrow_udf(encode, T.ArrayType(T.IntegerType()))(text)
+    return column_of_ids(text, tokenizer, as_lists, T.ArrayType(T.IntegerType()))
 
 
 def decode_column(ids: str, tokenizer: str) -> Column:
     """The text that an array<int> column of token ids decodes to; null and empty lists give ''."""
-
-    def decode(lists: pa.Array) -> pa.Array:
-        values, ends = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
-        return pa.array([encoder(tokenizer).decode(values[a:b]) for a, b in pairwise(ends)], pa.string())
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        one = decoder(tokenizer)
+        for lists in chain.from_iterable(map(in_parts, batches)):
+            values, ends = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
+            yield pa.array([one.decode(values[a:b]) for a, b in pairwise(ends)], pa.string())
+        release_memory()
 
     share_package()
     return F.arrow_udf(decode, T.StringType())(F.coalesce(F.col(ids), F.array().cast("array<int>")))

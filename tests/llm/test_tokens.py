@@ -53,6 +53,27 @@ def test_encoder_forgets_without_losing_ids(tokenizer_dir, monkeypatch):
         assert len(encoder.pieces) <= 20 + len(some)
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_columns_go_through_batches_in_parts(spark, tokenizer_dir, monkeypatch, name):
+    functions, path = [], f"{tokenizer_dir}/{name}"
+    monkeypatch.setattr(tokens, "PART", 50)
+    monkeypatch.setattr(tokens.F, "arrow_udf", lambda function, kind: functions.append(function) or (lambda column: column))
+    tokens.encode_column("text", path)
+    tokens.decode_column("ids", path)
+    encode, decode = functions
+    texts, library = pa.array(["", *["one two"] * 40, None, "long " * 30, "", "end"]), Tokenizer.from_file(path)
+    expected = [library.encode(text or "", add_special_tokens=False).ids for text in texts.to_pylist()]
+
+    parts = list(encode(iter([texts, texts[:0], texts[3:]])))
+    assert pa.concat_arrays(parts).to_pylist() == expected + expected[3:]
+    # Seven letters a text: a part has eight of them at most, and what is empty.
+    assert max(map(len, parts)) <= 10
+    ids = pa.concat_arrays(parts)
+    decoded = list(decode(iter([ids[2:]])))
+    assert pa.concat_arrays(decoded).to_pylist() == [library.decode(x, skip_special_tokens=False) for x in (expected + expected[3:])[2:]]
+    assert len(decoded) > 3
+
+
 def test_columns_encode_and_decode_odd_rows(spark, odd_docs, tokenizer_dir):
     path = f"{tokenizer_dir}/{FILES[1]}"
     ids = odd_docs.select("text", tokens.encode_column("text", path).alias("ids"))
