stream_sales_cleaning: read each batch once per table it feeds

Symptom: the job read 13.9 million rows to clean 1.8 million sales, because every step of a batch went back to the input and grouped it by parcel again.
Evidence: the profiler over 1.8 million sales (0.08 GB), before: 13,903,613 rows read, 433 MB shuffled, 0.52 GB of disk, 987 CPU seconds a GB; 17 stages of a second or more.
Fix: later steps use the donors and address-less sales that the side tables have just stored, a first batch looks for no earlier sales to revise, and the fill reads sales with and without an address once each.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1023 -> 785 s, shuffle 4.35 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 6.11 -> 3.73 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 4894 -> 3562 s, shuffle 26.97 -> 20.74 GB, spill 0.00 -> 0.00 GB, read 36.69 -> 22.41 GB, longest task 26 -> 31 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1030 -> 775 s, shuffle 4.35 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 6.11 -> 3.73 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -206,6 +206,10 @@ class KeyedTable:
                 current = current.repartitionByRange(self.sort_by).sortWithinPartitions(self.sort_by)
             _write_folder(current, self.path, "merged", max(folders))
 
+    def batch(self, spark: SparkSession, number: int) -> DataFrame:
+        """The rows of one batch as they were added."""
+        return spark.read.parquet(_complete_folders(spark, self.path, "batch")[number])
+
     def current(self, spark: SparkSession, among: DataFrame | None = None) -> DataFrame | None:
         """The newest row of each key, or None before the first batch.  Filters on key columns reach the files.
 

@@ -256,7 +256,9 @@ def sales_cleaning_handler(paths: StreamPaths, spec: CleaningSpec = CleaningSpec
     `missing` (sales without an address).  A batch re-cleans its own rows and the
     stored address-less rows of every parcel whose donor it may have improved,
     so an earlier fill is revised when a lower-id donor arrives and a later
-    address-less row is filled from rows already seen.
+    address-less row is filled from rows already seen.  The input is read once for
+    each side table and once for its rows with an address; the other steps work on
+    what the side tables stored of the batch.
     """
     key, row_id, addr = spec.key, spec.row_id, spec.address
     donors = tables.KeyedTable(paths.side("donors"), [key], [F.col("_donor_id").asc()])
@@ -265,15 +267,22 @@ def sales_cleaning_handler(paths: StreamPaths, spec: CleaningSpec = CleaningSpec
 
     def handle(rows: DataFrame, batch_id: int) -> None:
         spark = rows.sparkSession
-        candidates = sibling_donors(rows, addr, key, row_id)
-        donors.add(candidates, batch_id)
+        donors.add(sibling_donors(rows, addr, key, row_id), batch_id)
+        improved = donors.batch(spark, batch_id).select(key)
+        earlier = missing.current(spark, among=improved)
         missing.add(rows.where(F.col(addr).isNull()).withColumn("_seen", F.lit(batch_id)), batch_id)
-        # Address-less rows of earlier batches whose parcel may have a better donor now.
-        revised = (missing.current(spark, among=candidates.select(key)).where(F.col("_seen") < batch_id)
-                   .join(candidates.select(key), key, "left_semi"))
-        redo = rows.withColumn("_own", F.lit(True)).unionByName(
-            revised.select(*rows.columns).withColumn("_own", F.lit(False)))
-        result = clean_records(redo, spec, donors=donors.current(spark, among=rows.select(key).distinct()))
+        added = missing.batch(spark, batch_id)
+        unfilled, parcels = added.select(*rows.columns, F.lit(True).alias("_own")), added.select(key)
+        if earlier is not None:
+            # Address-less rows of earlier batches whose parcel may have a better donor now.
+            revised = earlier.where(F.col("_seen") < batch_id).join(improved, key, "left_semi")
+            unfilled = unfilled.unionByName(revised.select(*rows.columns, F.lit(False).alias("_own")))
+            parcels = parcels.union(improved)
+        # The fill treats rows with and without an address apart.  As these columns tell Spark
+        # that one side is never NULL and the other always is, each side is read only once.
+        known = rows.where(F.col(addr).isNotNull()).withColumns({addr: F.coalesce(addr, F.lit("")), "_own": F.lit(True)})
+        redo = known.unionByName(unfilled.withColumn(addr, F.lit(None).cast("string")))
+        result = clean_records(redo, spec, donors=donors.current(spark, among=parcels.distinct()))
         cleaned.add(result.withColumn("_batch", F.lit(batch_id)), batch_id)
 
     return handle

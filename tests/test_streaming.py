@@ -133,3 +133,18 @@ def test_continuous_stream_picks_up_new_files(spark, tables_dir):
         query.stop()
     final = feeds.read_keyed_panel(spark, paths, CASE_REPORTS)
     assert _rows(final) == _rows(ingest.ingest_case_reports(spark, tables_dir))
+
+
+def test_sales_cleaning_reads_each_batch_three_times(spark, small_tables_dir, tmp_path):
+    sales = read_table(spark, small_tables_dir, PROPERTY_SALES)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    handle = feeds.sales_cleaning_handler(feeds.StreamPaths(spark, "", "", root=str(tmp_path)))
+    for number, part in enumerate(("unique_id % 2 = 1", "unique_id % 2 = 0")):
+        handle(sales.where(part).mapInArrow(counted, sales.schema), number)
+    assert read.value == 3 * sales.count()
