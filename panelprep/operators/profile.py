profile_raw_tables: count the values of each column by itself

Symptom: on large tables the profile spilled to disk, because each task held the different values of all columns at once, as text with the column's name.
Evidence: 26 million rows (1.3 GB) on 6 cores with a 5.4 GB heap, from Spark's event log, before: 10,437 MB of memory spilled (896 MB on disk), at most 822 MB held by a task, 1,368 MB shuffled, 841 CPU seconds. the profiler's tables (0.10 GB) are too small to spill.
Fix: each column is read and grouped by itself in its own type, so a task holds the values of one column.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 773 -> 525 s, shuffle 2.31 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.04 GB, longest task 40 -> 3 s, peak JVM execution memory of a task 906 -> 201 MB; at 6 GB of input CPU 4941 -> 1912 s, shuffle 9.50 -> 8.23 GB, spill 5.83 -> 0.86 GB, read 6.05 -> 6.21 GB, longest task 80 -> 14 s, peak JVM execution memory of a task 885 -> 705 MB; with hot keys, at 1 GB of input CPU 670 -> 641 s, shuffle 2.30 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.03 GB, longest task 27 -> 8 s, peak JVM execution memory of a task 906 -> 201 MB.

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
-def _exact_text(field: T.StructField) -> Column:
-    """Text that is equal exactly where the values are; 0.0 and -0.0 are equal, and so are all NaN."""
-    value = F.col(f"`{field.name}`")
-    if isinstance(field.dataType, T.DoubleType | T.FloatType):
-        value = value + F.lit(0.0)
-    elif isinstance(field.dataType, T.BinaryType):
-        value = F.hex(value)
-    return value.cast("string")
+def profile_column(df: DataFrame, name: str) -> DataFrame:
+    """The row of one column in ``profile_columns``."""
+    counts = df.groupBy(F.col(f"`{name}`").alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    missing = F.col("value").isNull()
+    return counts.agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(missing, F.col("n"))).alias("nulls"),
+        F.count("value").alias("distinct_values"),
+        F.max(F.when(~missing, F.col("n"))).alias("most_common_rows"),
+    ).na.fill(0).select(F.lit(name).alias("column_name"), "*")
 
 
 def profile_columns(df: DataFrame) -> DataFrame:
@@ -22,17 +25,10 @@ def profile_columns(df: DataFrame) -> DataFrame:
 
     most_common_rows counts the rows with the most frequent value that is not NULL.
     Equal values are counted together before the shuffle, so a constant column
-    of any length sends one row per task.  An empty table gives zeros.  Columns
-    hold plain values, not arrays, maps or structs.
+    of any length sends one row per task.  Each column is read and counted by itself,
+    so that a task holds the different values of one column and not of all at once.
+    Text is equal only if it is the same byte for byte; 0.0 and -0.0 are equal, and so
+    are all NaN.  An empty table gives zeros.  Columns hold plain values, not arrays,
+    maps or structs.
     """
-    cells = F.array(*(F.struct(F.lit(f.name).alias("column_name"), _exact_text(f).alias("value")) for f in df.schema))
-    counts = df.select(F.inline(cells)).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    names = F.explode(F.array(*map(F.lit, df.columns)))
-    none = df.sparkSession.range(1).select(names.alias("column_name"), F.lit(None).cast("string").alias("value"),
-                                           F.lit(0).cast("long").alias("n"))
-    missing = F.col("value").isNull()
-    return counts.unionByName(none).groupBy("column_name").agg(
-        F.sum("n").alias("rows"),
-        F.sum(F.when(missing, F.col("n")).otherwise(0)).alias("nulls"),
-        F.count("value").alias("distinct_values"),
-        F.max(F.when(missing, 0).otherwise(F.col("n"))).alias("most_common_rows"))
+    return reduce(DataFrame.unionByName, [profile_column(df, name) for name in df.columns])

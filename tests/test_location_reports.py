@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 
@@ -51,6 +52,12 @@ def test_profile_counts_values_exactly(spark):
     assert Counter(tuple(r)[1:] for r in empty) == {(0, 0, 0, 0): 3}
 
 
+def test_profile_holds_one_column_in_a_task(spark, tmp_path):
+    spark.range(9).selectExpr("id", "id % 2 AS odd", "string(id) AS text").write.parquet(f"{tmp_path}/rows")
+    plan = profile_columns(spark.read.parquet(f"{tmp_path}/rows"))._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"ReadSchema: struct<(.*)>", plan)) == {"id:bigint", "odd:bigint", "text:string"}
+
+
 def test_dashboard_shows_reports_that_arrive_after_it_was_published(spark, tmp_path):
     def cases(report, day, total, continent="Asia"):
         row = (report, "I", continent, "Here ", START + timedelta(day), 200, 1, total, 1, None, datetime(2022, 1, 1))
