repeat_sales_price_index: shuffle sales of ordinary properties once

Symptom: pairing each sale with the one before it shuffled six times what the query read, because every group was measured, cut and joined again as if it were huge.
Evidence: the profiler over 1.8 million sales (0.08 GB), before: 458 MB of shuffle written and 559 MB read, 5.4 million rows read, 445 CPU seconds a GB; 12 exchanges and 3 sort-merge joins in the plan.
Fix: a small count by hash of the keys shows which groups may be large; only their rows are cut into buckets, and each bucket gets a copy of the last row before it instead of a join. All other rows are shuffled once, for the window.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 734 -> 242 s, shuffle 4.66 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.64 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 419 -> 235 MB; at 6 GB of input CPU 2728 -> 695 s, shuffle 28.48 -> 4.58 GB, spill 0.00 -> 0.00 GB, read 5.74 -> 3.84 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 268 -> 168 MB; with hot keys, at 1 GB of input CPU 658 -> 194 s, shuffle 4.66 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.64 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 419 -> 235 MB.

@@ -8,10 +8,10 @@ do the window work inside each (group, bucket), and stitch the buckets together
 through a small per-bucket table:
 
 * row numbers: local row number plus the row count of all earlier buckets;
-* previous row: local lag, and for a bucket's first row the last row of the
+* previous row: lag within a bucket, which also gets a copy of the last row of the
   nearest earlier non-empty bucket.
 
-Small groups get a single bucket, so they cost the same as a plain window.  The
+Small groups get a single bucket.  The
 statistics are aggregations with map-side combining, and the one join that sees
 a whole hot group is an inner join that adaptive execution splits when skewed.
 """
@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 DEFAULT_CHUNK = 1_000_000
 #: Parts into which larger groups are cut.
 BUCKETS = 256
+#: Classes of groups whose rows are counted to find out which groups may be large; a power of two.
+CLASSES = 8192
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -110,21 +112,29 @@ def previous_within_groups(
 
     The first row of a group gets NULLs.  `order` must be a total order within
     each group (end it with a unique column).
+
+    Groups fall into CLASSES classes by a hash of their keys.  A class of up to `chunk`
+    rows has no large group: its rows are shuffled once, for the window.  Only the rows
+    of other classes go through ``bucket_groups``.
     """
-    keys, carry = list(keys), list(carry)
-    b = bucket_groups(df, keys, order_value, chunk)
+    # Never NULL, so the joins add no filter for it, which would keep Spark from reusing the shuffles that `df` needs.
+    group_class = F.xxhash64(*keys).bitwiseAND(F.lit(CLASSES - 1)).alias("_class")
+    # At most CLASSES numbers, however large the input is.
+    large = F.broadcast(df.groupBy(group_class).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > chunk).select("_class"))
+    rows = df.select("*", group_class)
+    whole = rows.join(large, "_class", "left_anti").drop("_class").withColumn("_bucket", F.lit(0))
+    cut = bucket_groups(rows.join(large, "_class", "left_semi").drop("_class"), keys, order_value, chunk)
+
+    values = [c for c in dict.fromkeys([*order, *carry]) if c not in keys]
+    lasts = cut.groupBy(*keys, "_bucket").agg(F.max_by(F.struct(*values), F.struct(*order)).alias("_last"))
+    following = F.lead("_bucket").over(Window.partitionBy(*keys).orderBy("_bucket"))
+    copies = (lasts.withColumn("_bucket", following).where(F.col("_bucket").isNotNull())
+              .select(*keys, "_bucket", "_last.*", F.lit(True).alias("_copy")))
+
     w = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    local = b.withColumns({f"{prefix}{c}": F.lag(c).over(w) for c in carry})
-    local = local.withColumn("_first", F.row_number().over(w) == 1)
-    lasts = b.groupBy(*keys, "_bucket").agg(F.max_by(F.struct(*carry), F.struct(*order)).alias("_last"))
-    wb = Window.partitionBy(*keys).orderBy("_bucket")
-    prev_last = lasts.select(*keys, "_bucket", F.lag("_last").over(wb).alias("_prev_last"))
-    j = null_safe_join(local, prev_last, keys + ["_bucket"], "left")
-    j = j.withColumns({
-        f"{prefix}{c}": F.when(F.col("_first"), F.col("_prev_last")[c]).otherwise(F.col(f"{prefix}{c}"))
-        for c in carry
-    })
-    return j.drop("_first", "_prev_last", "_bucket")
+    out = whole.unionByName(cut).unionByName(copies, allowMissingColumns=True)
+    out = out.withColumns({f"{prefix}{c}": F.lag(c).over(w) for c in carry})
+    return out.where(F.col("_copy").isNull()).drop("_copy", "_bucket")
 
 
 def exact_median(df: DataFrame, keys: Sequence[str], value: str, out: str, margin: float = 0.001) -> DataFrame:

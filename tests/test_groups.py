@@ -56,6 +56,14 @@ def test_previous_row_matches_sorting(spark, chunk):
     assert got == expected
 
 
+def test_previous_row_shuffles_small_groups_once(spark):
+    df = spark.createDataFrame(_rows(3), "k string, uid long, v double")
+    out = previous_within_groups(df, ["k"], ["uid"], F.col("uid"), carry=["v"])
+    out.collect()
+    plan = out._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
+
+
 @pytest.mark.parametrize("margin", [0.001, 0.3])
 def test_exact_median(spark, margin):
     rows = _rows(4)
